@@ -5,6 +5,7 @@ from pricelake.functions.columns import (
     age_seconds,
     cut_to_seconds,
     epoch_ms_to_date,
+    exact_mean,
     freshness_status,
     nan_to_null,
     pct_change,

@@ -32,6 +32,16 @@ def round_half_up(c: str | Column, scale: int) -> Column:
     return F.round(_col(c), scale)
 
 
+def exact_mean(c: str | Column, scale: int = 4) -> Column:
+    """Mean of values already rounded to ``scale`` decimals, computed in DECIMAL.
+
+    Such a mean often lands exactly on a rounding tie; a double sum can miss
+    the tie by one ulp depending on summation order. Summing the exact
+    decimals makes the result independent of partitioning and order.
+    """
+    return F.avg(_col(c).cast(f"decimal(30,{scale})"))
+
+
 def pct_change(new: str | Column, old: str | Column, scale: int = 4) -> Column:
     """``(new - old) / old * 100`` rounded; NULL when ``old`` is 0 or NULL."""
     new, old = _col(new), _col(old)

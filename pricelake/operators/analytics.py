@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.columns import pct_change, round_half_up
+from pricelake.functions.columns import exact_mean, pct_change, round_half_up
 from pricelake.operators.marts import mart_coin_summary
 from pricelake.operators.series import (
     compounded_pct,
@@ -72,12 +72,16 @@ def rolling_sharpe_30(returns: DataFrame) -> DataFrame:
     r = F.col("daily_return_pct")
     w = trailing_rows(30)
     stats = kept.select(
-        "coin_id", "date", F.avg(r).over(w).alias("m"), F.stddev_samp(r).over(w).alias("s")
+        "coin_id",
+        "date",
+        exact_mean(r).over(w).alias("m_exact"),
+        F.stddev_samp(r).over(w).alias("s"),
     )
+    stats = stats.withColumn("m", F.col("m_exact").cast("double"))
     return stats.select(
         "coin_id",
         "date",
-        round_half_up("m", 4).alias("rolling_30d_avg_return"),
+        round_half_up("m_exact", 4).cast("double").alias("rolling_30d_avg_return"),
         round_half_up("s", 4).alias("rolling_30d_volatility"),
         round_half_up(F.try_divide(F.col("m"), F.col("s")), 4).alias("sharpe_30"),
     )
@@ -315,7 +319,7 @@ def daily_market_breadth(returns: DataFrame) -> DataFrame:
         F.count_if(~up).alias("decliners"),
         F.count_if(r.isNotNull() & up.isNull()).alias("unchanged"),
         F.count_if(r.isNull()).alias("first_rows"),
-        round_half_up(F.avg(r), 4).alias("avg_daily_return_pct"),
+        round_half_up(exact_mean(r), 4).cast("double").alias("avg_daily_return_pct"),
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.columns import pct_change, round_half_up
+from pricelake.functions.columns import exact_mean, pct_change, round_half_up
 from pricelake.operators.series import (
     cumulative_return,
     rolling_return_stats,
@@ -87,7 +87,7 @@ def coin_period_stats(returns: DataFrame) -> DataFrame:
         round_half_up(F.min("low_usd"), 4).alias("period_low_usd"),
         round_half_up(F.max("high_usd"), 4).alias("period_high_usd"),
         round_half_up(F.avg("close_usd"), 4).alias("avg_close_usd"),
-        round_half_up(F.avg(r), 4).alias("avg_daily_return_pct"),
+        round_half_up(exact_mean(r), 4).cast("double").alias("avg_daily_return_pct"),
         round_half_up(F.stddev_samp(r), 4).alias("stddev_daily_return_pct"),
         round_half_up(F.max(r), 4).alias("best_day_return_pct"),
         round_half_up(F.min(r), 4).alias("worst_day_return_pct"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.columns import pct_change, round_half_up, up_day_flag
+from pricelake.functions.columns import exact_mean, pct_change, round_half_up, up_day_flag
 
 KEY = "coin_id"
 ORDER = "date"
@@ -97,5 +97,5 @@ def rolling_return_stats(returns: DataFrame) -> DataFrame:
         "*",
         round_half_up(F.stddev_samp(r).over(trailing_rows(7)), 4).alias("rolling_7d_volatility"),
         round_half_up(F.stddev_samp(r).over(trailing_rows(30)), 4).alias("rolling_30d_volatility"),
-        round_half_up(F.avg(r).over(trailing_rows(7)), 4).alias("rolling_7d_avg_return"),
+        round_half_up(exact_mean(r).over(trailing_rows(7)), 4).cast("double").alias("rolling_7d_avg_return"),
     )

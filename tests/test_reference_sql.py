@@ -1,0 +1,48 @@
+"""Each job against an independent DuckDB statement of what it returns."""
+
+import pytest
+
+from pricelake.operators import sql
+from pricelake.plans import jobs
+from tests.compare import assert_same, duckdb_result
+
+CASES = {
+    "upsert_price_history": (jobs.upsert_price_history, "SELECT * FROM (" + sql.CURRENT_CANDLES + ")", ["coin_id", "date"]),
+    "latest_coin_metadata": (jobs.latest_coin_metadata, "SELECT * FROM (" + sql.CURRENT_METADATA + ")", ["coin_id"]),
+    "stg_coins": (jobs.stg_coins, sql.with_layers("SELECT * FROM stg_coins"), ["coin_id"]),
+    "stg_prices": (jobs.stg_prices, sql.with_layers("SELECT * FROM stg_prices"), ["coin_id", "date"]),
+    "rejected_candles": (jobs.rejected_candles, sql.with_layers(sql.REJECTED_CANDLES), ["coin_id", "date"]),
+    "int_daily_returns": (jobs.int_daily_returns, sql.with_layers("SELECT * FROM int_daily_returns"), ["coin_id", "date"]),
+    "mart_coin_summary": (jobs.mart_coin_summary, sql.with_layers("SELECT * FROM mart_coin_summary"), ["coin_id"]),
+    "mart_daily_returns": (jobs.mart_daily_returns, sql.with_layers("SELECT * FROM mart_daily_returns"), ["coin_id", "date"]),
+    "mart_price_volatility": (
+        jobs.mart_price_volatility, sql.with_layers("SELECT * FROM mart_price_volatility"), ["coin_id", "date"]),
+    "top_performers": (jobs.top_performers, sql.TOP_PERFORMERS, ["position"]),
+    "risk_vs_return": (jobs.risk_vs_return, sql.RISK_VS_RETURN, ["coin_id"]),
+    "volatility_history": (jobs.volatility_history, sql.VOLATILITY_HISTORY, ["coin_id", "date"]),
+    "check_unique": (jobs.check_unique, sql.CHECK_UNIQUE, ["coin_id"]),
+    "source_freshness": (jobs.source_freshness, sql.SOURCE_FRESHNESS, ["table_name"]),
+    "stale_coins": (jobs.stale_coins, sql.STALE_COINS, ["coin_id"]),
+    "duplicate_load_rows": (jobs.duplicate_load_rows, sql.DUPLICATE_LOAD_ROWS, ["coin_id", "date", "extracted_at"]),
+    "referential_integrity_report": (
+        jobs.referential_integrity_report, sql.REFERENTIAL_INTEGRITY_REPORT, ["coin_id", "issue"]),
+    "date_gap_report": (jobs.date_gap_report, sql.DATE_GAP_REPORT, ["coin_id"]),
+    "daily_market_breadth": (jobs.daily_market_breadth, sql.DAILY_MARKET_BREADTH, ["date"]),
+    "monthly_returns": (jobs.monthly_returns, sql.MONTHLY_RETURNS, ["coin_id", "month"]),
+    "weekly_candles": (jobs.weekly_candles, sql.WEEKLY_CANDLES, ["coin_id", "week_start"]),
+    "all_time_high_events": (jobs.all_time_high_events, sql.ALL_TIME_HIGH_EVENTS, ["coin_id", "date"]),
+    "rolling_sharpe_30": (jobs.rolling_sharpe_30, sql.ROLLING_SHARPE_30, ["coin_id", "date"]),
+    "market_cap_dominance": (jobs.market_cap_dominance, sql.MARKET_CAP_DOMINANCE, ["date"]),
+    "calendar_filled_closes": (jobs.calendar_filled_closes, sql.CALENDAR_FILLED_CLOSES, ["coin_id", "date"]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, name, folder):
+    from tests.conftest import data_root
+    import os
+
+    data_dir = os.path.join(data_root(), folder)
+    job, statement, key = CASES[name]
+    assert_same(job(spark, data_dir), duckdb_result(data_dir, statement), key)
