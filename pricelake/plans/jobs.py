@@ -19,6 +19,8 @@ from pricelake.sources import csv_io, payloads
 from pricelake.sources.sinks import VersionedTable
 from pricelake.sources.tables import RawTables
 from pricelake.sources.workspace import fresh_dir
+from pricelake.streaming import extract as stream_extract
+from pricelake.streaming import jobs as streaming
 
 # Reference moment of the freshness grades.
 AS_OF = "2026-07-05 12:00:00"
@@ -354,3 +356,32 @@ def raw_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def stream_upsert_price_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    return streaming.stream_upsert_price_history(spark, data_dir, table_dir or fresh_dir(spark, "stream_prices"))
+
+
+def stream_latest_metadata(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    return streaming.stream_latest_metadata(spark, data_dir, table_dir or fresh_dir(spark, "stream_metadata"))
+
+
+def stream_coin_freshness(
+    spark: SparkSession, data_dir: str, table_dir: str | None = None, as_of: str = AS_OF
+) -> DataFrame:
+    return streaming.stream_coin_freshness(spark, data_dir, table_dir or fresh_dir(spark, "stream_freshness"), as_of)
+
+
+def stream_invalid_candle_counts(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    return streaming.stream_invalid_candle_counts(spark, data_dir, table_dir or fresh_dir(spark, "stream_invalid"))
+
+
+def stream_daily_returns(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    return streaming.stream_daily_returns(spark, data_dir, table_dir or fresh_dir(spark, "stream_returns"))
+
+
+def stream_extract_prices(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    return stream_extract.stream_extract_prices(spark, data_dir, table_dir or fresh_dir(spark, "stream_extract"))

@@ -124,10 +124,14 @@ def well_formed(payloads: DataFrame, kind: str | None = None) -> DataFrame:
 # ---------------------------------------------------------------- flattening
 
 
-def explode_candles(ohlc: DataFrame) -> DataFrame:
-    """One row per candle of well-formed OHLC responses, with its UTC date."""
+def explode_candles(ohlc: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per candle of well-formed OHLC responses, with its UTC date.
+
+    ``carry`` names extra response columns to keep on every candle row.
+    """
     parsed = ohlc.select(
-        "payload_id", "run_id", "coin_id", F.posexplode(F.from_json("body", OHLC_BODY)).alias("pos", "c")
+        "payload_id", "run_id", "coin_id", *carry,
+        F.posexplode(F.from_json("body", OHLC_BODY)).alias("pos", "c"),
     )
     ts = F.get("c", 0).cast("bigint")
     return parsed.select(
@@ -141,6 +145,7 @@ def explode_candles(ohlc: DataFrame) -> DataFrame:
         F.get("c", 2).alias("high_usd"),
         F.get("c", 3).alias("low_usd"),
         F.get("c", 4).alias("close_usd"),
+        *carry,
     )
 
 
@@ -238,9 +243,7 @@ def aligned_candles(payloads: DataFrame, tracked: DataFrame) -> DataFrame:
     """Every candle of the usable OHLC responses with its chart values (before dropping)."""
     usable = usable_payloads(payloads, tracked)
     ohlc = matched_charts(usable)
-    candles = explode_candles(ohlc).join(
-        ohlc.select("payload_id", "chart_payload_id", "fetched_at"), "payload_id"
-    )
+    candles = explode_candles(ohlc, ("chart_payload_id", "fetched_at"))
     values = chart_values_by_date(usable)
     return candles.join(values, ["chart_payload_id", "date"], "left")
 
