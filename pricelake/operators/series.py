@@ -52,13 +52,20 @@ INT_DAILY_RETURNS_COLUMNS = [
 
 def int_daily_returns(staged: DataFrame) -> DataFrame:
     """Previous close and volume, percent return, direction and volume change per row."""
-    w = series_window()
+    return int_daily_returns_over(staged, series_window())
+
+
+def int_daily_returns_over(staged: DataFrame, w: Window, keep: list[str] | None = None) -> DataFrame:
+    """``int_daily_returns`` over a given series window, keeping extra key columns."""
+    keep = keep or []
     with_prev = staged.select(
+        *keep,
         *INT_DAILY_RETURNS_COLUMNS[:9],
         F.lag("close_usd").over(w).alias("prev_close_usd"),
         F.lag("volume_usd").over(w).alias("prev_volume_usd"),
     )
     return with_prev.select(
+        *keep,
         *INT_DAILY_RETURNS_COLUMNS[:11],
         pct_change("close_usd", "prev_close_usd").alias("daily_return_pct"),
         up_day_flag("close_usd", "prev_close_usd").alias("is_up_day"),

@@ -32,7 +32,7 @@ def valid_candle(close: str = "close_usd", high: str = "high_usd", low: str = "l
     return F.coalesce(cond, F.lit(False))
 
 
-def stg_prices(candles: DataFrame) -> DataFrame:
+def stg_prices(candles: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Keep valid current candles and add the intraday range in USD and percent of open.
 
     Open may be zero, negative or NULL (the percentage is then NULL or signed),
@@ -40,6 +40,7 @@ def stg_prices(candles: DataFrame) -> DataFrame:
     """
     kept = candles.where(valid_candle())
     return kept.select(
+        *(keep or []),
         "coin_id",
         "date",
         *PRICE_COLUMNS,

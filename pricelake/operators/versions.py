@@ -52,10 +52,17 @@ def current_candles(prices: DataFrame) -> DataFrame:
     volume and market cap, NULL lowest. Exact repeats collapse, and the result
     ignores row order and how often a load was landed.
     """
-    latest = (
-        normalize_candles(prices)
-        .groupBy("coin_id", "date")
-        .agg(F.max(F.struct("extracted_at", *CANDLE_TIE_ORDER)).alias("v"))
+    return pick_current_candles(normalize_candles(prices))
+
+
+def pick_current_candles(normalized: DataFrame) -> DataFrame:
+    """The version pick of ``current_candles`` on already normalised candles.
+
+    Grouping by the coin column as it is lets Spark reuse an existing
+    partitioning by coin instead of shuffling again.
+    """
+    latest = normalized.groupBy("coin_id", "date").agg(
+        F.max(F.struct("extracted_at", *CANDLE_TIE_ORDER)).alias("v")
     )
     return latest.select(
         "coin_id", "date", *[F.col(f"v.{c}").alias(c) for c in PRICE_COLUMNS], "v.extracted_at"

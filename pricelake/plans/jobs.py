@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.operators import analytics, approx, comovement, models, quality, reports, versions
-from pricelake.plans import refresh
+from pricelake.plans import incremental, refresh
 from pricelake.plans.build import Build
 from pricelake.sources import csv_io, payloads
 from pricelake.sources.sinks import VersionedTable
@@ -385,3 +385,11 @@ def stream_daily_returns(spark: SparkSession, data_dir: str, table_dir: str | No
 
 def stream_extract_prices(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     return stream_extract.stream_extract_prices(spark, data_dir, table_dir or fresh_dir(spark, "stream_extract"))
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Apply candle loads batch by batch (by load date) to the stored daily-returns mart."""
+    raw = RawTables(spark, data_dir)
+    return incremental.incremental_refresh(
+        spark, raw.historical_prices, raw.coin_metadata, table_dir or fresh_dir(spark, "incremental_refresh")
+    )
