@@ -152,6 +152,9 @@ LAYERS = {
 def with_layers(select: str) -> str:
     """A complete statement: every layer as a CTE, then ``select``."""
     ctes = ",\n".join(f"{name} AS ({body})" for name, body in LAYERS.items())
+    stripped = select.lstrip()
+    if stripped[:4].upper() == "WITH":
+        return f"WITH {ctes},\n{stripped[4:]}"
     return f"WITH {ctes}\n{select}"
 
 
@@ -305,3 +308,246 @@ SELECT coin_id, d AS date, close_usd, d <> date AS is_filled FROM (
   FROM stg_prices)
 """
 )
+
+PRICES_AS_KNOWN_AT = CURRENT_CANDLES.replace(
+    "FROM historical_prices)", "FROM historical_prices WHERE extracted_at <= TIMESTAMP '2025-12-31 23:59:59')"
+)
+
+CHECK_NOT_NULL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS total_rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM {t}"
+    for t, cols in [
+        ("historical_prices", ["coin_id", "date", *_PRICES, "extracted_at"]),
+        ("coin_metadata", ["coin_id", "symbol", "name", "market_cap_rank", "description", "genesis_date",
+                           "hashing_algorithm", "homepage", "extracted_at"]),
+        ("api_payloads", ["payload_id", "run_id", "coin_id", "kind", "body", "fetched_at"]),
+        ("tracked_coins", ["coin_id", "added_at"]),
+    ]
+    for c in cols
+)
+
+
+def _nn(table: str, column: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, 'not_null' AS check_name, "
+            f"count(*) FILTER (WHERE {column} IS NULL) AS failures FROM {table}")
+
+
+def _uq(table: str, column: str) -> str:
+    return (f"SELECT '{table}', '{column}', 'unique', count(*) FROM "
+            f"(SELECT {column} FROM {table} WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1)")
+
+
+QUALITY_REPORT = with_layers(
+    "SELECT table_name, column_name, check_name, failures, "
+    "CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM ("
+    + " UNION ALL ".join(
+        [
+            *[_nn("coin_metadata", c) for c in ("coin_id", "symbol", "name")], _uq("coin_metadata", "coin_id"),
+            *[_nn("historical_prices", c) for c in ("coin_id", "date", "close_usd")],
+            *[_nn("stg_coins", c) for c in ("coin_id", "symbol", "name")], _uq("stg_coins", "coin_id"),
+            *[_nn("stg_prices", c) for c in ("coin_id", "date", "close_usd")],
+            *[_nn("mart_coin_summary", c) for c in ("coin_id", "trading_days")], _uq("mart_coin_summary", "coin_id"),
+            *[_nn("mart_price_volatility", c) for c in ("coin_id", "date")],
+            *[_nn("mart_daily_returns", c) for c in ("coin_id", "date")],
+        ]
+    )
+    + ")"
+)
+
+SYMBOL_COLLISIONS = with_layers(
+    """
+SELECT symbol, count(*) AS coin_count, list_sort(list(coin_id)) AS coin_ids
+FROM stg_coins WHERE symbol IS NOT NULL GROUP BY symbol HAVING count(*) > 1
+"""
+)
+
+CANDLE_ANOMALY_REPORT = with_layers(
+    """
+SELECT coin_id, date, anomaly FROM (
+  SELECT coin_id, date, 'open_missing' AS anomaly FROM stg_prices WHERE open_usd IS NULL
+  UNION ALL SELECT coin_id, date, 'open_not_positive' FROM stg_prices WHERE open_usd <= 0
+  UNION ALL SELECT coin_id, date, 'open_outside_range' FROM stg_prices
+            WHERE open_usd > 0 AND (open_usd > high_usd OR open_usd < low_usd)
+  UNION ALL SELECT coin_id, date, 'close_above_high' FROM stg_prices WHERE close_usd > high_usd
+  UNION ALL SELECT coin_id, date, 'close_below_low' FROM stg_prices WHERE close_usd < low_usd
+  UNION ALL SELECT coin_id, date, 'zero_volume' FROM stg_prices WHERE volume_usd = 0)
+"""
+)
+
+LATE_REVISION_REPORT = """
+SELECT coin_id, count(*) AS candles, count(*) FILTER (WHERE versions > 1) AS revised_candles,
+       count(*) FILTER (WHERE first_loaded_at >= CAST(date + 3 AS TIMESTAMP)) AS late_candles,
+       max(date_diff('day', date, CAST(first_loaded_at AS DATE))) AS max_first_load_delay_days
+FROM (SELECT lower(coin_id) AS coin_id, date,
+             count(DISTINCT (open_usd, high_usd, low_usd, close_usd, volume_usd, market_cap_usd)) AS versions,
+             min(extracted_at) AS first_loaded_at
+      FROM historical_prices GROUP BY lower(coin_id), date)
+GROUP BY coin_id
+"""
+
+RANK_MOVERS = """
+SELECT coin_id, arg_min(market_cap_rank, extracted_at) AS first_rank,
+       arg_max(market_cap_rank, extracted_at) AS latest_rank,
+       CAST(arg_min(market_cap_rank, extracted_at) - arg_max(market_cap_rank, extracted_at) AS INTEGER) AS rank_change,
+       count(*) AS ranked_loads
+FROM (SELECT * FROM (
+        SELECT lower(coin_id) AS coin_id, extracted_at, market_cap_rank,
+               row_number() OVER (PARTITION BY lower(coin_id), extracted_at
+                 ORDER BY symbol DESC NULLS LAST, name DESC NULLS LAST, market_cap_rank DESC NULLS LAST,
+                          description DESC NULLS LAST, genesis_date DESC NULLS LAST,
+                          hashing_algorithm DESC NULLS LAST, homepage DESC NULLS LAST) AS rn
+        FROM coin_metadata WHERE market_cap_rank IS NOT NULL) WHERE rn = 1)
+GROUP BY coin_id
+"""
+
+DAILY_TOP_MOVERS = with_layers(
+    """
+SELECT date, side, CAST(position AS INTEGER) AS position, coin_id, daily_return_pct FROM (
+  SELECT date, 'gainer' AS side, row_number() OVER (PARTITION BY date ORDER BY daily_return_pct DESC, coin_id)
+         AS position, coin_id, daily_return_pct FROM int_daily_returns WHERE daily_return_pct IS NOT NULL
+  UNION ALL
+  SELECT date, 'loser', row_number() OVER (PARTITION BY date ORDER BY daily_return_pct ASC, coin_id),
+         coin_id, daily_return_pct FROM int_daily_returns WHERE daily_return_pct IS NOT NULL)
+WHERE position <= 5
+"""
+)
+
+DAILY_VOLUME_LEADERS = with_layers(
+    f"""
+SELECT date, CAST(position AS INTEGER) AS position, coin_id, volume_usd,
+       {r("volume_usd / NULLIF(total, 0) * 100", 4)} AS share_pct FROM (
+  SELECT date, coin_id, volume_usd, sum(volume_usd) OVER (PARTITION BY date) AS total,
+         row_number() OVER (PARTITION BY date ORDER BY volume_usd DESC, coin_id) AS position
+  FROM stg_prices WHERE volume_usd IS NOT NULL)
+WHERE position <= 10
+"""
+)
+
+VOLUME_SPIKE_EVENTS = with_layers(
+    f"""
+SELECT coin_id, date, volume_usd, tr AS trailing_avg_volume_usd, {r("volume_usd / tr", 4)} AS volume_ratio
+FROM (SELECT coin_id, date, volume_usd,
+             avg(volume_usd) OVER w AS tr, count(volume_usd) OVER w AS n
+      FROM int_daily_returns
+      WINDOW w AS (PARTITION BY coin_id ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
+WHERE n >= 3 AND volume_usd IS NOT NULL AND tr > 0 AND volume_usd > 3 * tr
+"""
+)
+
+LATEST_MARKET_SNAPSHOT = with_layers(
+    f"""
+SELECT coin_id, name, symbol, market_cap_rank, date AS last_date, close_usd, market_cap_usd, daily_return_pct,
+       cumulative_return_pct, {r("(close_usd - c7) / NULLIF(c7, 0) * 100", 4)} AS return_7_rows_pct
+FROM (SELECT *, lag(close_usd, 7) OVER (PARTITION BY coin_id ORDER BY date) AS c7,
+             row_number() OVER (PARTITION BY coin_id ORDER BY date DESC) AS rn
+      FROM mart_daily_returns)
+WHERE rn = 1
+"""
+)
+
+MAX_DRAWDOWN = with_layers(
+    f"""
+WITH p AS (
+  SELECT coin_id, date, close_usd,
+         max(close_usd) OVER (PARTITION BY coin_id ORDER BY date ROWS UNBOUNDED PRECEDING) AS peak
+  FROM stg_prices),
+d AS (SELECT *, (peak - close_usd) / peak * 100 AS dd FROM p),
+t AS (SELECT coin_id, arg_max(date, (dd, -epoch(date))) AS trough_date, max(dd) AS max_dd FROM d GROUP BY coin_id)
+SELECT t.coin_id, {r("t.max_dd", 4)} AS max_drawdown_pct,
+       (SELECT max(d2.date) FROM d d2 WHERE d2.coin_id = t.coin_id AND d2.date <= t.trough_date
+          AND d2.close_usd = (SELECT peak FROM d d3 WHERE d3.coin_id = t.coin_id AND d3.date = t.trough_date))
+         AS peak_date,
+       t.trough_date,
+       (SELECT peak FROM d d3 WHERE d3.coin_id = t.coin_id AND d3.date = t.trough_date) AS peak_close_usd,
+       (SELECT close_usd FROM d d3 WHERE d3.coin_id = t.coin_id AND d3.date = t.trough_date) AS trough_close_usd
+FROM t
+"""
+)
+
+BETA_TO_REFERENCE_COIN = with_layers(
+    f"""
+WITH r AS (SELECT coin_id, date, daily_return_pct AS x FROM int_daily_returns WHERE daily_return_pct IS NOT NULL),
+ref AS (SELECT date, x AS y FROM r WHERE coin_id = 'quorvex'),
+j AS (SELECT r.coin_id, r.x, ref.y FROM r JOIN ref USING (date) WHERE r.coin_id <> 'quorvex')
+SELECT coin_id, count(*) AS common_days,
+       CASE WHEN count(*) >= 20 AND var_samp(y) > 0 THEN {r("covar_samp(x, y) / var_samp(y)", 4)} END AS beta,
+       CASE WHEN count(*) >= 20 AND var_samp(y) > 0 AND var_samp(x) > 0 THEN {r("corr(x, y)", 4)} END AS correlation
+FROM j GROUP BY coin_id
+"""
+)
+
+RETURN_CORRELATION_PAIRS = with_layers(
+    f"""
+WITH top AS (SELECT coin_id FROM stg_coins WHERE market_cap_rank <= 50),
+r AS (SELECT coin_id, date, daily_return_pct AS x FROM int_daily_returns
+      WHERE daily_return_pct IS NOT NULL AND coin_id IN (SELECT coin_id FROM top))
+SELECT a.coin_id AS coin_a, b.coin_id AS coin_b, count(*) AS common_days,
+       CASE WHEN count(*) >= 20 AND min(a.x) < max(a.x) AND min(b.x) < max(b.x)
+            THEN {r("corr(a.x, b.x)", 4)} END AS correlation
+FROM r a JOIN r b ON a.date = b.date AND a.coin_id < b.coin_id
+GROUP BY a.coin_id, b.coin_id
+"""
+)
+
+UP_DOWN_STREAKS = with_layers(
+    """
+WITH f AS (
+  SELECT coin_id, date, is_up_day AS flag,
+         CASE WHEN lag(is_up_day) OVER w IS NULL OR is_up_day IS NULL OR lag(is_up_day) OVER w <> is_up_day
+              THEN 1 ELSE 0 END AS starts
+  FROM int_daily_returns WINDOW w AS (PARTITION BY coin_id ORDER BY date)),
+g AS (SELECT *, sum(starts) OVER (PARTITION BY coin_id ORDER BY date ROWS UNBOUNDED PRECEDING) AS run FROM f),
+runs AS (SELECT coin_id, run, any_value(flag) AS flag, count(*) AS len, min(date) AS start, max(date) AS fin
+         FROM g GROUP BY coin_id, run),
+last AS (SELECT coin_id, arg_max(CASE WHEN flag IS NULL THEN 0 WHEN flag THEN len ELSE -len END, fin) AS cur
+         FROM runs GROUP BY coin_id)
+SELECT l.coin_id,
+       coalesce(max(len) FILTER (WHERE flag), 0) AS longest_up_streak,
+       arg_max(start, (len, -epoch(start))) FILTER (WHERE flag) AS up_streak_start,
+       coalesce(max(len) FILTER (WHERE NOT flag), 0) AS longest_down_streak,
+       arg_max(start, (len, -epoch(start))) FILTER (WHERE NOT flag) AS down_streak_start,
+       any_value(l.cur) AS current_streak
+FROM last l JOIN runs USING (coin_id) GROUP BY l.coin_id
+"""
+)
+
+MOVING_AVERAGE_CROSSOVER_BACKTEST = with_layers(
+    f"""
+WITH s AS (
+  SELECT coin_id, date, daily_return_pct AS r,
+         CASE WHEN row_number() OVER w >= 7 THEN avg(close_usd) OVER (w ROWS 6 PRECEDING) END AS f,
+         CASE WHEN row_number() OVER w >= 30 THEN avg(close_usd) OVER (w ROWS 29 PRECEDING) END AS sl
+  FROM int_daily_returns WINDOW w AS (PARTITION BY coin_id ORDER BY date)),
+p AS (SELECT *, CASE WHEN f > sl THEN 1 ELSE 0 END AS pos FROM s),
+q AS (SELECT *, coalesce(lag(pos) OVER (PARTITION BY coin_id ORDER BY date), 0) AS prev FROM p)
+SELECT coin_id, count(*) AS row_count,
+       {r("(product(1 + coalesce(r, 0) * prev / 100) - 1) * 100", 4)} AS strategy_return_pct,
+       {r("(product(1 + coalesce(r, 0) / 100) - 1) * 100", 4)} AS buy_hold_return_pct,
+       count(*) FILTER (WHERE pos = 1 AND prev = 0) AS entries,
+       count(*) FILTER (WHERE prev = 1) AS invested_rows
+FROM q GROUP BY coin_id
+"""
+)
+
+COIN_METADATA_HISTORY = """
+WITH loads AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT lower(coin_id) AS coin_id, extracted_at, symbol, name, market_cap_rank, description, genesis_date,
+           hashing_algorithm, homepage,
+           row_number() OVER (PARTITION BY lower(coin_id), extracted_at
+             ORDER BY symbol DESC NULLS LAST, name DESC NULLS LAST, market_cap_rank DESC NULLS LAST,
+                      description DESC NULLS LAST, genesis_date DESC NULLS LAST,
+                      hashing_algorithm DESC NULLS LAST, homepage DESC NULLS LAST) AS rn
+    FROM coin_metadata) WHERE rn = 1),
+m AS (SELECT *, lag((symbol, name, market_cap_rank, description, genesis_date, hashing_algorithm, homepage))
+                  OVER (PARTITION BY coin_id ORDER BY extracted_at) AS prev,
+             row_number() OVER (PARTITION BY coin_id ORDER BY extracted_at) AS k
+      FROM loads),
+v AS (SELECT * FROM m
+      WHERE k = 1 OR prev IS DISTINCT FROM (symbol, name, market_cap_rank, description, genesis_date,
+                                             hashing_algorithm, homepage))
+SELECT coin_id, extracted_at AS valid_from, symbol, name, market_cap_rank, description, genesis_date,
+       hashing_algorithm, homepage, lead(extracted_at) OVER (PARTITION BY coin_id ORDER BY extracted_at) AS valid_to,
+       lead(extracted_at) OVER (PARTITION BY coin_id ORDER BY extracted_at) IS NULL AS is_current
+FROM v
+"""

@@ -34,6 +34,24 @@ CASES = {
     "rolling_sharpe_30": (jobs.rolling_sharpe_30, sql.ROLLING_SHARPE_30, ["coin_id", "date"]),
     "market_cap_dominance": (jobs.market_cap_dominance, sql.MARKET_CAP_DOMINANCE, ["date"]),
     "calendar_filled_closes": (jobs.calendar_filled_closes, sql.CALENDAR_FILLED_CLOSES, ["coin_id", "date"]),
+    "prices_as_known_at": (jobs.prices_as_known_at, sql.PRICES_AS_KNOWN_AT, ["coin_id", "date"]),
+    "check_not_null": (jobs.check_not_null, sql.CHECK_NOT_NULL, ["table_name", "column_name"]),
+    "quality_report": (jobs.quality_report, sql.QUALITY_REPORT, ["table_name", "column_name", "check_name"]),
+    "symbol_collisions": (jobs.symbol_collisions, sql.SYMBOL_COLLISIONS, ["symbol"]),
+    "candle_anomaly_report": (jobs.candle_anomaly_report, sql.CANDLE_ANOMALY_REPORT, ["coin_id", "date", "anomaly"]),
+    "late_revision_report": (jobs.late_revision_report, sql.LATE_REVISION_REPORT, ["coin_id"]),
+    "rank_movers": (jobs.rank_movers, sql.RANK_MOVERS, ["coin_id"]),
+    "daily_top_movers": (jobs.daily_top_movers, sql.DAILY_TOP_MOVERS, ["date", "side", "position"]),
+    "daily_volume_leaders": (jobs.daily_volume_leaders, sql.DAILY_VOLUME_LEADERS, ["date", "position"]),
+    "volume_spike_events": (jobs.volume_spike_events, sql.VOLUME_SPIKE_EVENTS, ["coin_id", "date"]),
+    "latest_market_snapshot": (jobs.latest_market_snapshot, sql.LATEST_MARKET_SNAPSHOT, ["coin_id"]),
+    "max_drawdown": (jobs.max_drawdown, sql.MAX_DRAWDOWN, ["coin_id"]),
+    "beta_to_reference_coin": (jobs.beta_to_reference_coin, sql.BETA_TO_REFERENCE_COIN, ["coin_id"]),
+    "return_correlation_pairs": (jobs.return_correlation_pairs, sql.RETURN_CORRELATION_PAIRS, ["coin_a", "coin_b"]),
+    "up_down_streaks": (jobs.up_down_streaks, sql.UP_DOWN_STREAKS, ["coin_id"]),
+    "moving_average_crossover_backtest": (
+        jobs.moving_average_crossover_backtest, sql.MOVING_AVERAGE_CROSSOVER_BACKTEST, ["coin_id"]),
+    "coin_metadata_history": (jobs.coin_metadata_history, sql.COIN_METADATA_HISTORY, ["coin_id", "valid_from"]),
 }
 
 
