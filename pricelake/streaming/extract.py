@@ -127,10 +127,16 @@ class StreamingExtractor:
 
 
 def stream_extract_prices(
-    spark: SparkSession, data_dir: str, table_dir: str, files_per_trigger: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    table_dir: str,
+    files_per_trigger: int | None = None,
+    lateness: dt.timedelta = dt.timedelta(hours=1),
 ) -> DataFrame:
     """Continuously turn landed OHLC and chart responses into raw candles; flush at the end."""
-    extractor = StreamingExtractor(spark, read_table(spark, data_dir, "tracked_coins"), f"{table_dir}/table")
+    extractor = StreamingExtractor(
+        spark, read_table(spark, data_dir, "tracked_coins"), f"{table_dir}/table", lateness=lateness
+    )
     responses = stream_table(spark, data_dir, "api_payloads", files_per_trigger).dropDuplicates(["payload_id"])
     last = {"id": -1}
 
