@@ -52,8 +52,13 @@ def load_dates(prices: DataFrame) -> list[dt.date]:
 class IncrementalDailyReturns:
     """Applies load-date batches to a stored daily-returns mart.
 
-    The loads, normalised and keyed by coin, and the coin attributes are
-    materialised once for the run; call ``close`` to release them.
+    The loads are first reduced to one version per (coin, date, load date)
+    with a partial aggregate, which collapses a coin polled all day before any
+    shuffle and keys the rest by date as well as coin, so no single coin lands
+    in one task. The latest version as of a batch is the greatest of these
+    per-load-date versions up to it. The reduced versions and the coin
+    attributes are materialised once for the run; call ``close`` to release
+    them.
     """
 
     def __init__(
@@ -65,12 +70,15 @@ class IncrementalDailyReturns:
         batches_per_job: int = 92,
     ):
         self.spark = spark
-        self.prices = (
+        per_load = (
             versions.normalize_candles(prices)
             .withColumn(LOAD_DATE, F.to_date("extracted_at"))
-            .repartition("coin_id")
-            .persist(StorageLevel.MEMORY_AND_DISK)
+            .groupBy("coin_id", "date", LOAD_DATE)
+            .agg(F.max(F.struct("extracted_at", *versions.CANDLE_TIE_ORDER)).alias("v"))
         )
+        self.prices = per_load.select(
+            "coin_id", "date", *[F.col(f"v.{c}").alias(c) for c in versions.PRICE_COLUMNS], "v.extracted_at", LOAD_DATE
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         self.coins = staging.stg_coins(versions.latest_coin_metadata(metadata)).persist(
             StorageLevel.MEMORY_AND_DISK
         )

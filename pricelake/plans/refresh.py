@@ -11,6 +11,7 @@ A rerun after a stop simply rebuilds everything from the raw tables.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,21 +31,31 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str) -> DataFra
     for name in VIEWS:
         publish_view(getattr(build, name), name)
 
-    shared = build.int_daily_returns.persist(StorageLevel.MEMORY_AND_DISK)
+    # The staged layers feed all marts and the checks: compute them once.
+    shared = [build.stg_coins, build.stg_prices, build.int_daily_returns]
+    for df in shared:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for name in MARTS:
-            publish_table(getattr(build, name), os.path.join(output_dir, name))
+        build.int_daily_returns.count()
+        # The marts are independent, so their writes run as concurrent jobs.
+        with ThreadPoolExecutor(max_workers=len(MARTS)) as pool:
+            writes = [
+                pool.submit(publish_table, getattr(build, name), os.path.join(output_dir, name)) for name in MARTS
+            ]
+            for w in writes:
+                w.result()
+
+        stored = {name: spark.read.parquet(os.path.join(output_dir, name)) for name in MARTS}
+        tables = {
+            "coin_metadata": raw.coin_metadata,
+            "historical_prices": raw.historical_prices,
+            "stg_coins": build.stg_coins,
+            "stg_prices": build.stg_prices,
+            **stored,
+        }
+        report_path = os.path.join(output_dir, "quality_report")
+        publish_table(quality.quality_report(tables).coalesce(1), report_path)
     finally:
-        shared.unpersist()
-
-    stored = {name: spark.read.parquet(os.path.join(output_dir, name)) for name in MARTS}
-    tables = {
-        "coin_metadata": raw.coin_metadata,
-        "historical_prices": raw.historical_prices,
-        "stg_coins": build.stg_coins,
-        "stg_prices": build.stg_prices,
-        **stored,
-    }
-    report_path = os.path.join(output_dir, "quality_report")
-    publish_table(quality.quality_report(tables).coalesce(1), report_path)
+        for df in shared:
+            df.unpersist()
     return spark.read.parquet(report_path)

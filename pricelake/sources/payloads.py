@@ -63,14 +63,19 @@ def _array_at(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "array<variant>")
 
 
-def quarantine_reason(kind: str | Column = "kind", body: str | Column = "body") -> Column:
+def quarantine_reason(kind: str | Column = "kind", body: str | Column = "body", parsed: str | Column | None = None) -> Column:
     """First reason a response is malformed, or NULL when it is well-formed.
 
-    Order: invalid_json, missing_field, bad_shape, unknown_kind.
+    Order: invalid_json, missing_field, bad_shape, unknown_kind. ``parsed`` is
+    the body already parsed as VARIANT (NULL when it is not valid JSON); pass
+    it to parse each body once.
     """
     kind = F.col(kind) if isinstance(kind, str) else kind
     body = F.col(body) if isinstance(body, str) else body
-    v = F.try_parse_json(body)
+    if parsed is None:
+        v = F.try_parse_json(body)
+    else:
+        v = F.col(parsed) if isinstance(parsed, str) else parsed
     is_object = body.rlike(r"^\s*\{")
     is_array = body.rlike(r"^\s*\[")
 
@@ -106,7 +111,9 @@ def quarantine_reason(kind: str | Column = "kind", body: str | Column = "body")
 
 
 def with_reason(payloads: DataFrame) -> DataFrame:
-    return payloads.withColumn("reason", quarantine_reason())
+    """Adds ``reason``; each body is parsed once and every check reads the parsed value."""
+    parsed = payloads.withColumn("_parsed", F.try_parse_json("body"))
+    return parsed.withColumn("reason", quarantine_reason(parsed="_parsed")).drop("_parsed")
 
 
 def payload_quarantine(payloads: DataFrame) -> DataFrame:
