@@ -323,31 +323,43 @@ def daily_market_breadth(returns: DataFrame) -> DataFrame:
     )
 
 
-def _top_per_date(df: DataFrame, order: list, k: int) -> DataFrame:
-    w = Window.partitionBy("date").orderBy(*order)
-    ranked = df.withColumn("position", F.row_number().over(w))
-    return ranked.where(F.col("position") <= k).withColumn("position", F.col("position").cast("int"))
-
-
 def daily_top_movers(returns: DataFrame, k: int = 5) -> DataFrame:
-    """Per date, the ``k`` biggest gainers and losers, ties by coin id."""
+    """Per date, the ``k`` biggest gainers and losers, ties by coin id.
+
+    One exchange by date feeds both rankings (the two windows share the
+    partitioning), so the return series is computed once.
+    """
     kept = with_returns_only(returns).select("date", "coin_id", "daily_return_pct")
-    gainers = _top_per_date(kept, [F.desc("daily_return_pct"), F.asc("coin_id")], k).withColumn(
-        "side", F.lit("gainer")
+    by_date = Window.partitionBy("date")
+    ranked = kept.select(
+        "*",
+        F.row_number().over(by_date.orderBy(F.desc("daily_return_pct"), F.asc("coin_id"))).alias("up"),
+        F.row_number().over(by_date.orderBy(F.asc("daily_return_pct"), F.asc("coin_id"))).alias("down"),
+    ).where((F.col("up") <= k) | (F.col("down") <= k))
+    sides = F.array(
+        F.when(F.col("up") <= k, F.struct(F.lit("gainer").alias("side"), F.col("up").alias("position"))),
+        F.when(F.col("down") <= k, F.struct(F.lit("loser").alias("side"), F.col("down").alias("position"))),
     )
-    losers = _top_per_date(kept, [F.asc("daily_return_pct"), F.asc("coin_id")], k).withColumn(
-        "side", F.lit("loser")
+    exploded = ranked.select("date", "coin_id", "daily_return_pct", F.explode(F.array_compact(sides)).alias("s"))
+    return exploded.select(
+        "date", "s.side", F.col("s.position").cast("int").alias("position"), "coin_id", "daily_return_pct"
     )
-    return gainers.unionByName(losers).select("date", "side", "position", "coin_id", "daily_return_pct")
 
 
 def daily_volume_leaders(stg_prices: DataFrame, k: int = 10) -> DataFrame:
-    """Per date, the ``k`` highest volumes and their share of the date's total volume."""
+    """Per date, the ``k`` highest volumes and their share of the date's total volume.
+
+    The date's total and the ranking are windows over the same date
+    partition: one exchange, and the staged candles are computed once.
+    """
     vols = stg_prices.where(F.col("volume_usd").isNotNull()).select("date", "coin_id", "volume_usd")
-    totals = vols.groupBy("date").agg(F.sum("volume_usd").alias("total"))
-    top = _top_per_date(vols, [F.desc("volume_usd"), F.asc("coin_id")], k)
-    joined = top.join(totals, "date")
-    return joined.select(
+    by_date = Window.partitionBy("date")
+    ranked = vols.select(
+        "*",
+        F.sum("volume_usd").over(by_date).alias("total"),
+        F.row_number().over(by_date.orderBy(F.desc("volume_usd"), F.asc("coin_id"))).cast("int").alias("position"),
+    ).where(F.col("position") <= k)
+    return ranked.select(
         "date",
         "position",
         "coin_id",

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -19,13 +19,13 @@ MIN_COMMON_DAYS = 20
 def beta_to_reference(returns: DataFrame, reference: str, min_days: int = MIN_COMMON_DAYS) -> DataFrame:
     """Beta and correlation of each coin's returns against ``reference`` over common dates.
 
-    The reference series holds at most one row per date, so its size is
-    bounded by the time span and it is broadcast to the other coins' rows.
+    The reference's return on a date is attached with a window over that
+    date's rows (one row per coin), so the series is computed once and no
+    join is needed; a final aggregation per coin computes the moments.
     """
     kept = with_returns_only(returns).select("coin_id", "date", "daily_return_pct")
-    ref = kept.where(F.col("coin_id") == reference).select("date", F.col("daily_return_pct").alias("ref_r"))
-    others = kept.where(F.col("coin_id") != reference)
-    paired = others.join(F.broadcast(ref), "date")
+    ref_r = F.max(F.when(F.col("coin_id") == reference, F.col("daily_return_pct"))).over(Window.partitionBy("date"))
+    paired = kept.withColumn("ref_r", ref_r).where((F.col("coin_id") != reference) & F.col("ref_r").isNotNull())
     r, rr = F.col("daily_return_pct"), F.col("ref_r")
     stats = paired.groupBy("coin_id").agg(
         F.count("*").alias("common_days"),

@@ -177,15 +177,13 @@ def late_revision_report(prices: DataFrame) -> DataFrame:
 
 def referential_integrity_report(stg_prices: DataFrame, stg_coins: DataFrame) -> DataFrame:
     """Coins with validated prices but no metadata, and the reverse."""
-    priced = stg_prices.select("coin_id").distinct()
-    described = stg_coins.select("coin_id").distinct()
-    no_meta = priced.join(described, "coin_id", "left_anti").withColumn(
-        "issue", F.lit("prices_without_metadata")
+    priced = stg_prices.select("coin_id").distinct().withColumn("priced", F.lit(True))
+    described = stg_coins.select("coin_id").distinct().withColumn("described", F.lit(True))
+    both = priced.join(described, "coin_id", "full_outer")
+    issue = F.when(F.col("described").isNull(), "prices_without_metadata").when(
+        F.col("priced").isNull(), "metadata_without_prices"
     )
-    no_prices = described.join(priced, "coin_id", "left_anti").withColumn(
-        "issue", F.lit("metadata_without_prices")
-    )
-    return no_meta.unionByName(no_prices)
+    return both.select("coin_id", issue.alias("issue")).where(F.col("issue").isNotNull())
 
 
 def symbol_collisions(stg_coins: DataFrame) -> DataFrame:

@@ -129,19 +129,13 @@ def volatility_history(spark: SparkSession, data_dir: str, symbol: str = "QVX")
 # ---------------------------------------------------------------- quality
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _build(spark, data_dir)
-    return quality.quality_report(
-        {
-            "coin_metadata": b.metadata,
-            "historical_prices": b.prices,
-            "stg_coins": b.stg_coins,
-            "stg_prices": b.stg_prices,
-            "mart_coin_summary": b.mart_coin_summary,
-            "mart_price_volatility": b.mart_price_volatility,
-            "mart_daily_returns": b.mart_daily_returns,
-        }
-    )
+def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Evaluate the declared checks on freshly built and stored tables.
+
+    The marts are materialised first (as the refresh does), so each check
+    reads a stored table instead of recomputing the model chain per check.
+    """
+    return refresh.full_refresh(spark, data_dir, output_dir or fresh_dir(spark, "quality_report"))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

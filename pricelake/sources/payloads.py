@@ -10,7 +10,7 @@ each run fetches a coin once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.columns import cut_to_seconds, epoch_ms_to_date
@@ -246,13 +246,78 @@ def chart_values_by_date(usable: DataFrame) -> DataFrame:
     )
 
 
+def _response_points() -> Column:
+    """OHLC candles or chart points of a response, as one array of a common shape."""
+
+    def candle(c: Column, i: Column) -> Column:
+        return F.struct(
+            F.lit(None).cast("string").alias("metric"), i.alias("pos"), F.get(c, 0).cast("bigint").alias("ts_ms"),
+            F.get(c, 1).alias("open_usd"), F.get(c, 2).alias("high_usd"), F.get(c, 3).alias("low_usd"),
+            F.get(c, 4).alias("close_usd"), F.lit(None).cast("double").alias("value"),
+        )
+
+    def point(metric: str):
+        def make(p: Column, i: Column) -> Column:
+            return F.struct(
+                F.lit(metric).alias("metric"), i.alias("pos"), F.get(p, 0).cast("bigint").alias("ts_ms"),
+                *[F.lit(None).cast("double").alias(c) for c in ("open_usd", "high_usd", "low_usd", "close_usd")],
+                F.get(p, 1).alias("value"),
+            )
+
+        return make
+
+    chart = F.from_json("body", MARKET_CHART_BODY)
+    return (
+        F.when(F.col("kind") == "ohlc", F.transform(F.from_json("body", OHLC_BODY), candle))
+        .when(
+            F.col("kind") == "market_chart",
+            F.concat(
+                *[F.coalesce(F.transform(chart[m], point(m)), F.array().cast(
+                    "array<struct<metric:string,pos:int,ts_ms:bigint,open_usd:double,high_usd:double,"
+                    "low_usd:double,close_usd:double,value:double>>")) for m in CHART_METRICS]
+            ),
+        )
+    )
+
+
 def aligned_candles(payloads: DataFrame, tracked: DataFrame) -> DataFrame:
-    """Every candle of the usable OHLC responses with its chart values (before dropping)."""
-    usable = usable_payloads(payloads, tracked)
-    ohlc = matched_charts(usable)
-    candles = explode_candles(ohlc, ("chart_payload_id", "fetched_at"))
-    values = chart_values_by_date(usable)
-    return candles.join(values, ["chart_payload_id", "date"], "left")
+    """Every candle of the usable OHLC responses with its chart values (before dropping).
+
+    A response with an empty candle array keeps one row with NULL candle
+    fields, so per-response reports still see it.
+
+    One pass: candles and chart points of all usable responses are exploded
+    into rows of one shape; a window over (run, coin) finds the run's chart
+    response with the greatest id, and a window over (run, coin, date) -- the
+    same partitioning, so no second exchange -- picks that response's last
+    point of each metric on the candle's date. A (run, coin) partition holds
+    only that run's few responses for the coin.
+    """
+    usable = usable_payloads(payloads, tracked).where(F.col("kind").isin("ohlc", "market_chart"))
+    rows = usable.select(
+        "payload_id", "run_id", "coin_id", "kind", "fetched_at",
+        norm_coin_id("coin_id").alias("match_id"), F.explode_outer(_response_points()).alias("e"),
+    ).select("*", epoch_ms_to_date("e.ts_ms").alias("date"))
+    per_run = Window.partitionBy("run_id", "match_id")
+    per_day = Window.partitionBy("run_id", "match_id", "date")
+    is_chart = F.col("kind") == "market_chart"
+    with_best = rows.withColumn("chart_payload_id", F.max(F.when(is_chart, F.col("payload_id"))).over(per_run))
+    from_best = is_chart & (F.col("payload_id") == F.col("chart_payload_id"))
+
+    def last_point(metric: str) -> Column:
+        order = F.when(from_best & (F.col("e.metric") == metric), F.col("e.pos"))
+        return F.max_by(F.struct(F.col("e.value").alias("value")), order).over(per_day)
+
+    aligned = with_best.select(
+        "*", last_point("total_volumes").alias("vol"), last_point("market_caps").alias("cap")
+    ).where(F.col("kind") == "ohlc")
+    return aligned.select(
+        "payload_id", "run_id", "coin_id", F.col("e.pos").alias("pos"), "date",
+        *[F.col(f"e.{c}").alias(c) for c in ("open_usd", "high_usd", "low_usd", "close_usd")],
+        F.col("vol.value").alias("volume_usd"), F.col("cap.value").alias("market_cap_usd"),
+        F.col("vol").isNotNull().alias("has_volume"), F.col("cap").isNotNull().alias("has_market_cap"),
+        "chart_payload_id", "fetched_at",
+    )
 
 
 def extract_historical_prices(payloads: DataFrame, tracked: DataFrame) -> DataFrame:
@@ -273,14 +338,30 @@ def extract_historical_prices(payloads: DataFrame, tracked: DataFrame) -> DataFr
 
 
 def extraction_counts(payloads: DataFrame, tracked: DataFrame) -> DataFrame:
-    """Per run: candles parsed, saved, dropped for a NULL close, dropped as invalid."""
+    """Per run: candles parsed, saved, dropped for a NULL close, dropped as invalid.
+
+    Counted with array functions on each response, without exploding candles.
+    """
     usable = usable_payloads(payloads, tracked).where(F.col("kind") == "ohlc")
-    candles = explode_candles(usable)
-    null_close = F.col("close_usd").isNull()
-    counts = candles.groupBy("run_id").agg(
-        F.count("*").alias("candles"),
-        F.count_if(null_close).alias("dropped_null_close"),
-        F.count_if(~null_close & ~valid_candle()).alias("dropped_invalid"),
+    arr = F.from_json("body", OHLC_BODY)
+
+    def close(c: Column) -> Column:
+        return F.get(c, 4)
+
+    def invalid(c: Column) -> Column:
+        ok = (F.get(c, 4) > 0) & (F.get(c, 2) >= F.get(c, 3))
+        return close(c).isNotNull() & ~F.coalesce(ok, F.lit(False))
+
+    per_payload = usable.select(
+        "run_id",
+        F.size(arr).alias("n"),
+        F.size(F.filter(arr, lambda c: close(c).isNull())).alias("null_close"),
+        F.size(F.filter(arr, invalid)).alias("invalid"),
+    )
+    counts = per_payload.groupBy("run_id").agg(
+        F.sum("n").alias("candles"),
+        F.sum("null_close").alias("dropped_null_close"),
+        F.sum("invalid").alias("dropped_invalid"),
     )
     return counts.select(
         "run_id",
@@ -294,10 +375,11 @@ def extraction_counts(payloads: DataFrame, tracked: DataFrame) -> DataFrame:
 def chart_alignment_report(payloads: DataFrame, tracked: DataFrame) -> DataFrame:
     """Per usable OHLC response: candles without a volume or market-cap point on their date."""
     aligned = aligned_candles(payloads, tracked)
+    is_candle = F.col("pos").isNotNull()
     return aligned.groupBy("payload_id", "run_id", "coin_id").agg(
-        F.count("*").alias("candles"),
-        F.count_if(~F.coalesce(F.col("has_volume"), F.lit(False))).alias("no_volume_point"),
-        F.count_if(~F.coalesce(F.col("has_market_cap"), F.lit(False))).alias("no_market_cap_point"),
+        F.count_if(is_candle).alias("candles"),
+        F.count_if(is_candle & ~F.col("has_volume")).alias("no_volume_point"),
+        F.count_if(is_candle & ~F.col("has_market_cap")).alias("no_market_cap_point"),
     )
 
 

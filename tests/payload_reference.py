@@ -141,3 +141,28 @@ def extract_prices(payloads: list[dict], tracked: list[dict]) -> list[tuple]:
                  seconds(p["fetched_at"]))
             )
     return out
+
+
+def chart_alignment(payloads: list[dict], tracked: list[dict]) -> list[tuple]:
+    ids = {norm_id(t["coin_id"]) for t in tracked}
+    usable = [p for p in distinct_payloads(payloads) if norm_id(p["coin_id"]) in ids and reason(p["kind"], p["body"]) is None]
+    charts = {}
+    for p in usable:
+        if p["kind"] == "market_chart":
+            k = (p["run_id"], norm_id(p["coin_id"]))
+            charts[k] = max(charts.get(k, p["payload_id"]), p["payload_id"])
+    by_id = {p["payload_id"]: p for p in usable}
+    out = []
+    for p in usable:
+        if p["kind"] != "ohlc":
+            continue
+        cid = charts.get((p["run_id"], norm_id(p["coin_id"])))
+        dates = {"total_volumes": set(), "market_caps": set()}
+        if cid is not None:
+            for pt in chart_points(by_id[cid]):
+                dates[pt["metric"]].add(pt["date"])
+        cs = candles(p)
+        out.append((p["payload_id"], p["run_id"], p["coin_id"], len(cs),
+                    sum(1 for c in cs if c["date"] not in dates["total_volumes"]),
+                    sum(1 for c in cs if c["date"] not in dates["market_caps"])))
+    return out

@@ -79,6 +79,10 @@ def test_extraction_counts_match_saved_rows(spark, folder):
     run_of = {(p["coin_id"], ref.seconds(p["fetched_at"])): p["run_id"] for p in payloads if p["kind"] == "ohlc"}
     per_run = Counter(run_of[(r["coin_id"], r["extracted_at"])] for r in extracted.collect())
     assert {k: v["saved"] for k, v in counts.items() if v["saved"]} == dict(per_run)
+    ids = {ref.norm_id(t["coin_id"]) for t in _rows(folder, "tracked_coins")}
+    usable_runs = {p["run_id"] for p in payloads if p["kind"] == "ohlc" and ref.norm_id(p["coin_id"]) in ids
+                   and ref.reason("ohlc", p["body"]) is None}
+    assert set(counts) == usable_runs
 
 
 def test_select_universe(spark, folder):
@@ -136,3 +140,9 @@ def test_run_completeness(spark, folder):
         )
     got = [tuple(r) for r in jobs.run_completeness(spark, folder).collect()]
     assert _bag(got) == _bag(expected)
+
+
+def test_chart_alignment_report(spark, folder):
+    expected = ref.chart_alignment(_rows(folder, "api_payloads"), _rows(folder, "tracked_coins"))
+    got = [tuple(r) for r in jobs.chart_alignment_report(spark, folder).collect()]
+    assert _bag(got) == _bag(expected)
