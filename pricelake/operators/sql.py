@@ -551,3 +551,19 @@ SELECT coin_id, extracted_at AS valid_from, symbol, name, market_cap_rank, descr
        lead(extracted_at) OVER (PARTITION BY coin_id ORDER BY extracted_at) IS NULL AS is_current
 FROM v
 """
+
+VOLATILITY_TREND_FLAG = with_layers(
+    """
+SELECT coin_id, date, rolling_7d_volatility, rolling_30d_volatility,
+       CASE WHEN rolling_7d_volatility > rolling_30d_volatility THEN 'rising'
+            WHEN rolling_7d_volatility < rolling_30d_volatility THEN 'falling'
+            WHEN rolling_7d_volatility = rolling_30d_volatility THEN 'flat' END AS volatility_trend
+FROM mart_price_volatility
+"""
+)
+
+# The summary over the 90 days ending 2026-06-30, with returns restarting inside the window.
+TRAILING_90D_SUMMARY = (
+    with_layers("SELECT * FROM mart_coin_summary")
+    .replace("FROM stg_prices WINDOW w AS", "FROM stg_prices WHERE date BETWEEN DATE '2026-04-02' AND DATE '2026-06-30' WINDOW w AS")
+)

@@ -52,6 +52,8 @@ CASES = {
     "moving_average_crossover_backtest": (
         jobs.moving_average_crossover_backtest, sql.MOVING_AVERAGE_CROSSOVER_BACKTEST, ["coin_id"]),
     "coin_metadata_history": (jobs.coin_metadata_history, sql.COIN_METADATA_HISTORY, ["coin_id", "valid_from"]),
+    "volatility_trend_flag": (jobs.volatility_trend_flag, sql.VOLATILITY_TREND_FLAG, ["coin_id", "date"]),
+    "trailing_90d_summary": (jobs.trailing_90d_summary, sql.TRAILING_90D_SUMMARY, ["coin_id"]),
 }
 
 
