@@ -11,12 +11,13 @@ checkpoint folder and return what they stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelake.operators import analytics, approx, comovement, models, quality, reports, versions
-from pricelake.plans import incremental, refresh
+from pricelake.plans import incremental, ingest, refresh
 from pricelake.plans.build import Build
 from pricelake.sources import csv_io, payloads
-from pricelake.sources.sinks import VersionedTable
+from pricelake.sources.sinks import VersionedTable, publish_view
 from pricelake.sources.tables import RawTables
 from pricelake.sources.workspace import fresh_dir
 from pricelake.streaming import extract as stream_extract
@@ -67,8 +68,28 @@ def prices_as_known_at(spark: SparkSession, data_dir: str, known_at: str = KNOWN
     return versions.prices_as_known_at(RawTables(spark, data_dir).historical_prices, known_at)
 
 
-def coin_metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return versions.coin_metadata_history(RawTables(spark, data_dir).coin_metadata)
+def coin_metadata_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge metadata loads into the stored versioned history and return it."""
+    table = VersionedTable(spark, table_dir or fresh_dir(spark, "metadata_history"))
+    merge_metadata_history(table, RawTables(spark, data_dir).coin_metadata)
+    return table.read()
+
+
+def merge_metadata_history(table: VersionedTable, loads: DataFrame) -> int:
+    """Merge new metadata loads into a stored history, closing superseded versions.
+
+    Each stored version stands for the load that opened it; consecutive equal
+    loads collapse into one version, so recomputing the history over the
+    stored version starts plus the new loads gives the history of all loads.
+    Merging the same loads again changes nothing.
+    """
+    current = table.read()
+    if current is not None:
+        starts = current.select(
+            "coin_id", *versions.METADATA_ATTRIBUTES, F.col("valid_from").alias("extracted_at")
+        )
+        loads = starts.unionByName(loads.select(*versions.METADATA_COLUMNS))
+    return table.commit(versions.coin_metadata_history(loads))
 
 
 def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,11 +100,13 @@ def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stg_coins(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _build(spark, data_dir).stg_coins
+    """Standardised current coin attributes, also published as the view ``stg_coins``."""
+    return publish_view(_build(spark, data_dir).stg_coins, "stg_coins")
 
 
 def stg_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _build(spark, data_dir).stg_prices
+    """Validated current candles, also published as the view ``stg_prices``."""
+    return publish_view(_build(spark, data_dir).stg_prices, "stg_prices")
 
 
 def rejected_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +114,8 @@ def rejected_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def int_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _build(spark, data_dir).int_daily_returns
+    """Per-coin return series, also published as the view ``int_daily_returns``."""
+    return publish_view(_build(spark, data_dir).int_daily_returns, "int_daily_returns")
 
 
 def mart_coin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,3 +411,8 @@ def incremental_refresh(spark: SparkSession, data_dir: str, table_dir: str | Non
     return incremental.incremental_refresh(
         spark, raw.historical_prices, raw.coin_metadata, table_dir or fresh_dir(spark, "incremental_refresh")
     )
+
+
+def ingest_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Quarantine malformed responses, append extracted rows to the raw tables, count per run."""
+    return ingest.ingest_payloads(spark, data_dir, output_dir or fresh_dir(spark, "ingest"))

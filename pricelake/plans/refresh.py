@@ -22,6 +22,8 @@ from pricelake.sources.sinks import publish_table, publish_view
 from pricelake.sources.tables import RawTables
 
 MARTS = ("mart_coin_summary", "mart_daily_returns", "mart_price_volatility")
+# Stored beside the marts: the candles that validation drops, with their reason.
+QUARANTINE = "rejected_candles"
 VIEWS = ("stg_coins", "stg_prices", "int_daily_returns")
 
 
@@ -32,15 +34,16 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str) -> DataFra
         publish_view(getattr(build, name), name)
 
     # The staged layers feed all marts and the checks: compute them once.
-    shared = [build.stg_coins, build.stg_prices, build.int_daily_returns]
+    shared = [build.current_candles, build.stg_coins, build.stg_prices, build.int_daily_returns]
     for df in shared:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         build.int_daily_returns.count()
         # The marts are independent, so their writes run as concurrent jobs.
-        with ThreadPoolExecutor(max_workers=len(MARTS)) as pool:
+        with ThreadPoolExecutor(max_workers=len(MARTS) + 1) as pool:
             writes = [
-                pool.submit(publish_table, getattr(build, name), os.path.join(output_dir, name)) for name in MARTS
+                pool.submit(publish_table, getattr(build, name), os.path.join(output_dir, name))
+                for name in (*MARTS, QUARANTINE)
             ]
             for w in writes:
                 w.result()

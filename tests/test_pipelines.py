@@ -120,3 +120,29 @@ def test_plan_shapes(spark, sf001):
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_ingest_writes_quarantine_raw_rows_and_counts(spark, sf001):
+    out = tempfile.mkdtemp(prefix="ingest-")
+    counts = _bag(jobs.ingest_payloads(spark, sf001, out))
+    assert counts == _bag(jobs.extraction_counts(spark, sf001))
+    assert _bag(spark.read.parquet(os.path.join(out, "payload_quarantine"))) == _bag(jobs.payload_quarantine(spark, sf001))
+    prices = spark.read.parquet(os.path.join(out, "historical_prices"))
+    assert _bag(prices) == _bag(jobs.extract_historical_prices(spark, sf001))
+    meta = spark.read.parquet(os.path.join(out, "coin_metadata"))
+    assert _bag(meta) == _bag(jobs.extract_coin_metadata(spark, sf001))
+
+
+def test_metadata_history_merge_in_parts(spark, sf0001):
+    from pricelake.sources.sinks import VersionedTable
+    from pricelake.operators import versions
+
+    meta = RawTables(spark, sf0001).coin_metadata
+    expected = _bag(versions.coin_metadata_history(meta))
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="history-"))
+    cutoff = meta.select(F.expr("percentile_approx(extracted_at, 0.5)")).first()[0]
+    jobs.merge_metadata_history(table, meta.where(F.col("extracted_at") <= cutoff))
+    jobs.merge_metadata_history(table, meta.where(F.col("extracted_at") > cutoff))
+    assert _bag(table.read()) == expected
+    jobs.merge_metadata_history(table, meta)
+    assert _bag(table.read()) == expected
