@@ -39,7 +39,7 @@ def exact_mean(c: str | Column, scale: int = 4) -> Column:
     the tie by one ulp depending on summation order. Summing the exact
     decimals makes the result independent of partitioning and order.
     """
-    return F.avg(_col(c).cast(f"decimal(30,{scale})"))
+    return F.avg(_col(c).try_cast(f"decimal(38,{scale})"))
 
 
 def pct_change(new: str | Column, old: str | Column, scale: int = 4) -> Column:
@@ -66,7 +66,7 @@ def strip_html(c: str | Column) -> Column:
 
 def epoch_ms_to_date(ms: str | Column) -> Column:
     """UTC calendar date of epoch milliseconds, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(_col(ms) / F.lit(86400000)).cast("int"))
+    return F.date_from_unix_date(F.floor(_col(ms) / F.lit(86400000)).try_cast("int"))
 
 
 def cut_to_seconds(ts: str | Column) -> Column:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -13,6 +15,11 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from pricelake.functions.columns import round_half_up
 from pricelake.operators.series import with_returns_only
 
+# The pandas functions below run in Python workers on the executors. Pickling
+# this module by value ships their code with each task, so executors need
+# no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MIN_COMMON_DAYS = 20
 
 

@@ -100,7 +100,7 @@ FROM (
   SELECT coin_id, min(date) AS first_date, max(date) AS last_date, count(*) AS trading_days,
          {r("min(low_usd)", 4)} AS period_low_usd, {r("max(high_usd)", 4)} AS period_high_usd,
          {r("avg(close_usd)", 4)} AS avg_close_usd,
-         {r("avg(CAST(daily_return_pct AS DECIMAL(30,4)))", 4)} AS avg_daily_return_pct,
+         {r("avg(CAST(daily_return_pct AS DECIMAL(38,4)))", 4)} AS avg_daily_return_pct,
          {r("stddev_samp(daily_return_pct)", 4)} AS stddev_daily_return_pct,
          {r("max(daily_return_pct)", 4)} AS best_day_return_pct,
          {r("min(daily_return_pct)", 4)} AS worst_day_return_pct,
@@ -127,7 +127,7 @@ MART_PRICE_VOLATILITY = f"""
 SELECT coin_id, date, close_usd, daily_return_pct, intraday_range_pct,
        {r("stddev_samp(daily_return_pct) OVER w7", 4)} AS rolling_7d_volatility,
        {r("stddev_samp(daily_return_pct) OVER w30", 4)} AS rolling_30d_volatility,
-       {r("avg(CAST(daily_return_pct AS DECIMAL(30,4))) OVER w7", 4)} AS rolling_7d_avg_return,
+       {r("avg(CAST(daily_return_pct AS DECIMAL(38,4))) OVER w7", 4)} AS rolling_7d_avg_return,
        CAST(rank() OVER (PARTITION BY date ORDER BY intraday_range_pct DESC NULLS LAST) AS INTEGER)
          AS daily_volatility_rank
 FROM int_daily_returns
@@ -243,7 +243,7 @@ SELECT date, count(*) AS coins,
        count(*) FILTER (WHERE NOT is_up_day) AS decliners,
        count(*) FILTER (WHERE daily_return_pct IS NOT NULL AND is_up_day IS NULL) AS unchanged,
        count(*) FILTER (WHERE daily_return_pct IS NULL) AS first_rows,
-       {r("avg(CAST(daily_return_pct AS DECIMAL(30,4)))", 4)} AS avg_daily_return_pct
+       {r("avg(CAST(daily_return_pct AS DECIMAL(38,4)))", 4)} AS avg_daily_return_pct
 FROM int_daily_returns GROUP BY date
 """
 )
@@ -284,7 +284,7 @@ ROLLING_SHARPE_30 = with_layers(
 SELECT coin_id, date, {r("m", 4)} AS rolling_30d_avg_return, {r("s", 4)} AS rolling_30d_volatility,
        {r("m / NULLIF(s, 0)", 4)} AS sharpe_30
 FROM (SELECT coin_id, date,
-             CAST(avg(CAST(daily_return_pct AS DECIMAL(30,4))) OVER w AS DOUBLE) AS m, stddev_samp(daily_return_pct) OVER w AS s
+             CAST(avg(CAST(daily_return_pct AS DECIMAL(38,4))) OVER w AS DOUBLE) AS m, stddev_samp(daily_return_pct) OVER w AS s
       FROM int_daily_returns WHERE daily_return_pct IS NOT NULL
       WINDOW w AS (PARTITION BY coin_id ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW))
 """

@@ -140,7 +140,7 @@ def explode_candles(ohlc: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         "payload_id", "run_id", "coin_id", *carry,
         F.posexplode(F.from_json("body", OHLC_BODY)).alias("pos", "c"),
     )
-    ts = F.get("c", 0).cast("bigint")
+    ts = F.get("c", 0).try_cast("bigint")
     return parsed.select(
         "payload_id",
         "run_id",
@@ -171,7 +171,7 @@ def explode_market_chart(charts: DataFrame) -> DataFrame:
         "payload_id", "run_id", "coin_id", F.col("m.metric").alias("metric"),
         F.posexplode("m.points").alias("pos", "p"),
     )
-    ts = F.get("p", 0).cast("bigint")
+    ts = F.get("p", 0).try_cast("bigint")
     return points.select(
         "payload_id",
         "run_id",
@@ -201,7 +201,7 @@ def flatten_metadata(metadata: DataFrame) -> DataFrame:
         F.col("b.id").alias("coin_id"),
         F.upper("b.symbol").alias("symbol"),
         F.col("b.name").alias("name"),
-        F.col("b.market_cap_rank").cast("int").alias("market_cap_rank"),
+        F.col("b.market_cap_rank").try_cast("int").alias("market_cap_rank"),
         F.nullif(F.substring(en, 1, 500), F.lit("")).alias("description"),
         F.try_to_date("b.genesis_date", "yyyy-MM-dd").alias("genesis_date"),
         F.col("b.hashing_algorithm").alias("hashing_algorithm"),
@@ -251,7 +251,7 @@ def _response_points() -> Column:
 
     def candle(c: Column, i: Column) -> Column:
         return F.struct(
-            F.lit(None).cast("string").alias("metric"), i.alias("pos"), F.get(c, 0).cast("bigint").alias("ts_ms"),
+            F.lit(None).cast("string").alias("metric"), i.alias("pos"), F.get(c, 0).try_cast("bigint").alias("ts_ms"),
             F.get(c, 1).alias("open_usd"), F.get(c, 2).alias("high_usd"), F.get(c, 3).alias("low_usd"),
             F.get(c, 4).alias("close_usd"), F.lit(None).cast("double").alias("value"),
         )
@@ -259,7 +259,7 @@ def _response_points() -> Column:
     def point(metric: str):
         def make(p: Column, i: Column) -> Column:
             return F.struct(
-                F.lit(metric).alias("metric"), i.alias("pos"), F.get(p, 0).cast("bigint").alias("ts_ms"),
+                F.lit(metric).alias("metric"), i.alias("pos"), F.get(p, 0).try_cast("bigint").alias("ts_ms"),
                 *[F.lit(None).cast("double").alias(c) for c in ("open_usd", "high_usd", "low_usd", "close_usd")],
                 F.get(p, 1).alias("value"),
             )
