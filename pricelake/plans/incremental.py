@@ -157,16 +157,26 @@ class IncrementalDailyReturns:
             groups = groups[:max_jobs]
         for group in groups:
             self.apply_group(group)
+        if groups:
+            self.compact(groups[-1][-1])
         return sum(len(g) for g in groups)
 
+    def _newest_per_coin(self, rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy("coin_id").agg(F.max(BATCH).alias(BATCH))
+        return rows.join(newest, ["coin_id", BATCH], "left_semi")
+
+    def compact(self, through: dt.date) -> None:
+        """Snapshot each coin's newest stored rows (and markers) so later reads skip older folders."""
+        upto = batch_id(through)
+        self.log.write_snapshot(self._newest_per_coin(self.log.read(upto=upto)), "rows", upto)
+
     def mart(self, as_of: dt.date | None = None) -> DataFrame:
         """The stored mart after batch ``as_of`` (default: the last applied batch)."""
         as_of = as_of or self.applied_through()
         if as_of is None:
             raise RuntimeError("no batch has been applied yet")
-        rows = self.log.read().where(F.col(BATCH) <= batch_id(as_of))
-        newest = rows.groupBy("coin_id").agg(F.max(BATCH).alias(BATCH))
-        current = rows.join(newest, ["coin_id", BATCH], "left_semi").where(F.col("date").isNotNull())
+        rows = self.log.read(upto=batch_id(as_of))
+        current = self._newest_per_coin(rows).where(F.col("date").isNotNull())
         return current.select(*marts.DAILY_RETURNS_COLUMNS)
 
 

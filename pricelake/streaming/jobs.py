@@ -46,9 +46,15 @@ def run_to_end(
     query.stop()
 
 
-def _log_sink(log: BatchLog, part: str = "rows") -> Callable[[DataFrame, int], None]:
+# Micro-batches between compactions of a stored log.
+COMPACT_EVERY = 20
+
+
+def _log_sink(log: BatchLog, key: list[str], part: str = "rows") -> Callable[[DataFrame, int], None]:
     def sink(batch: DataFrame, batch_id: int) -> None:
         log.write(batch, batch_id, part)
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            log.compact_latest(key, part)
 
     return sink
 
@@ -72,7 +78,7 @@ def stream_upsert_price_history(
     """Merge arriving candle loads into the current price history; latest load wins."""
     log = BatchLog(spark, f"{table_dir}/table")
     updates = current_candle_updates(stream_table(spark, data_dir, "historical_prices", files_per_trigger))
-    run_to_end(updates, _log_sink(log), f"{table_dir}/checkpoint")
+    run_to_end(updates, _log_sink(log, ["coin_id", "date"]), f"{table_dir}/checkpoint")
     return log.latest(["coin_id", "date"])
 
 
@@ -88,7 +94,7 @@ def stream_latest_metadata(
         .agg(F.max(F.struct("extracted_at", *METADATA_ATTRIBUTES)).alias("v"))
         .select("coin_id", *[F.col(f"v.{c}").alias(c) for c in METADATA_ATTRIBUTES], "v.extracted_at")
     )
-    run_to_end(updates, _log_sink(log), f"{table_dir}/checkpoint")
+    run_to_end(updates, _log_sink(log, ["coin_id"]), f"{table_dir}/checkpoint")
     return log.latest(["coin_id"])
 
 
@@ -101,7 +107,7 @@ def stream_coin_freshness(
     updates = prices.groupBy(F.lower("coin_id").alias("coin_id")).agg(
         F.max("date").alias("last_date"), F.max("extracted_at").alias("last_extracted_at")
     )
-    run_to_end(updates, _log_sink(log), f"{table_dir}/checkpoint")
+    run_to_end(updates, _log_sink(log, ["coin_id"]), f"{table_dir}/checkpoint")
     state = log.latest(["coin_id"])
     as_of_col = F.lit(as_of).cast("timestamp_ntz")
     aged = state.withColumn("age_seconds", age_seconds("last_extracted_at", as_of_col))
@@ -122,7 +128,7 @@ def stream_invalid_candle_counts(
     updates = cleaned.groupBy("coin_id", "load_date").agg(
         F.count("*").alias("row_count"), F.count_if(~staging.valid_candle()).alias("invalid_rows")
     )
-    run_to_end(updates, _log_sink(log), f"{table_dir}/checkpoint")
+    run_to_end(updates, _log_sink(log, ["coin_id", "load_date"]), f"{table_dir}/checkpoint")
     return log.latest(["coin_id", "load_date"])
 
 
@@ -154,6 +160,9 @@ def stream_daily_returns(
         returns.write(touched, batch_id, "touched")
         current = candles.latest(["coin_id", "date"]).join(touched, "coin_id", "left_semi")
         returns.write(series.int_daily_returns(staging.stg_prices(current)), batch_id)
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            candles.compact_latest(["coin_id", "date"])
+            returns.compact_snapshots(["coin_id"])
 
     updates = current_candle_updates(stream_table(spark, data_dir, "historical_prices", files_per_trigger))
     run_to_end(updates, sink, f"{table_dir}/checkpoint")

@@ -99,3 +99,15 @@ def test_stream_extract_any_order_with_enough_lateness(spark, source):
         spark, data, tempfile.mkdtemp(), files_per_trigger=1, lateness=dt.timedelta(days=10000)
     )
     assert _bag(out) == _bag(jobs.extract_historical_prices(spark, source))
+
+
+def test_stream_logs_compact_without_changing_results(spark, source, monkeypatch):
+    monkeypatch.setattr(streaming, "COMPACT_EVERY", 2)
+    data = tempfile.mkdtemp(prefix="stream-data-")
+    split_copy(source, data, pieces=7, shuffle=True, repeat_some=True)
+    for stream_job, batch_job in [
+        (streaming.stream_upsert_price_history, jobs.upsert_price_history),
+        (streaming.stream_daily_returns, jobs.int_daily_returns),
+    ]:
+        out = stream_job(spark, data, tempfile.mkdtemp(prefix="stream-out-"), files_per_trigger=1)
+        assert _bag(out) == _bag(batch_job(spark, source)), stream_job.__name__
