@@ -224,17 +224,6 @@ def usable_payloads(payloads: DataFrame, tracked: DataFrame) -> DataFrame:
     return well_formed(select_universe(payloads, tracked))
 
 
-def matched_charts(usable: DataFrame) -> DataFrame:
-    """Each usable OHLC response with the chart response of its run and coin (greatest id)."""
-    ohlc = usable.where(F.col("kind") == "ohlc").withColumn("match_id", norm_coin_id("coin_id"))
-    charts = (
-        usable.where(F.col("kind") == "market_chart")
-        .groupBy("run_id", norm_coin_id("coin_id").alias("match_id"))
-        .agg(F.max("payload_id").alias("chart_payload_id"))
-    )
-    return ohlc.join(charts, ["run_id", "match_id"], "left").drop("match_id")
-
-
 def chart_values_by_date(usable: DataFrame) -> DataFrame:
     """(chart response, date) -> last volume and market-cap point, and whether each exists."""
     daily = daily_chart_values(explode_market_chart(usable.where(F.col("kind") == "market_chart")))

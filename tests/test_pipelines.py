@@ -6,7 +6,6 @@ import os
 import tempfile
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from pricelake.plans import jobs
