@@ -42,10 +42,52 @@ def exact_mean(c: str | Column, scale: int = 4) -> Column:
     return F.avg(_col(c).try_cast(f"decimal(38,{scale})"))
 
 
+def safe_divide(x: str | Column, y: str | Column) -> Column:
+    """``x / y``, NULL when ``y`` is 0 or NULL (a bare ``/`` raises under ANSI mode)."""
+    return F.try_divide(_col(x), _col(y))
+
+
+def null_as_zero(c: str | Column) -> Column:
+    """A missing value counted as 0."""
+    return F.coalesce(_col(c), F.lit(0.0))
+
+
+def log_growth(return_pct: str | Column) -> Column:
+    """Percent return to log growth ``ln(1 + r / 100)``; NULL at a total loss."""
+    return F.ln(F.lit(1.0) + _col(return_pct) / F.lit(100.0))
+
+
+def growth_to_pct(log_sum: str | Column) -> Column:
+    """Summed log growth back to a percent return."""
+    return (F.exp(_col(log_sum)) - F.lit(1.0)) * F.lit(100.0)
+
+
+def intraday_range_usd(high: str | Column = "high_usd", low: str | Column = "low_usd") -> Column:
+    """``high - low`` rounded to 6 decimals."""
+    return round_half_up(_col(high) - _col(low), 6)
+
+
+def intraday_range_pct(
+    high: str | Column = "high_usd", low: str | Column = "low_usd", open_: str | Column = "open_usd"
+) -> Column:
+    """``(high - low) / open * 100`` rounded to 4 decimals; NULL when open is 0 or NULL."""
+    return round_half_up(safe_divide(_col(high) - _col(low), _col(open_)) * F.lit(100.0), 4)
+
+
+def truncate_description(en: str | Column, length: int = 500) -> Column:
+    """The first ``length`` characters (code points); NULL when missing or empty."""
+    return F.nullif(F.substring(_col(en), 1, length), F.lit(""))
+
+
+def first_homepage(urls: str | Column) -> Column:
+    """First element of an array of URLs; NULL when the array is NULL or empty or the URL is empty."""
+    return F.nullif(F.get(_col(urls), 0), F.lit(""))
+
+
 def pct_change(new: str | Column, old: str | Column, scale: int = 4) -> Column:
     """``(new - old) / old * 100`` rounded; NULL when ``old`` is 0 or NULL."""
     new, old = _col(new), _col(old)
-    return F.round(F.try_divide(new - old, old) * F.lit(100.0), scale)
+    return F.round(safe_divide(new - old, old) * F.lit(100.0), scale)
 
 
 def up_day_flag(close: str | Column, prev_close: str | Column) -> Column:

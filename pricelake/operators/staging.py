@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.functions.columns import PRICE_COLUMNS, round_half_up, strip_html, title_case
+from pricelake.functions.columns import (
+    PRICE_COLUMNS,
+    intraday_range_pct,
+    intraday_range_usd,
+    strip_html,
+    title_case,
+)
 
 
 def stg_coins(current_metadata: DataFrame) -> DataFrame:
@@ -44,10 +50,8 @@ def stg_prices(candles: DataFrame, keep: list[str] | None = None) -> DataFrame:
         "coin_id",
         "date",
         *PRICE_COLUMNS,
-        round_half_up(F.col("high_usd") - F.col("low_usd"), 6).alias("intraday_range_usd"),
-        round_half_up(
-            F.try_divide(F.col("high_usd") - F.col("low_usd"), F.col("open_usd")) * F.lit(100.0), 4
-        ).alias("intraday_range_pct"),
+        intraday_range_usd().alias("intraday_range_usd"),
+        intraday_range_pct().alias("intraday_range_pct"),
         "extracted_at",
     )
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.columns import cut_to_seconds, epoch_ms_to_date
+from pricelake.functions.columns import cut_to_seconds, epoch_ms_to_date, first_homepage, truncate_description
 from pricelake.operators.staging import valid_candle
 from pricelake.sources.schemas import MARKET_CHART_BODY, METADATA_BODY, OHLC_BODY
 
@@ -196,16 +196,15 @@ def flatten_metadata(metadata: DataFrame) -> DataFrame:
     b = F.from_json("body", METADATA_BODY)
     parsed = metadata.select(b.alias("b"), "fetched_at")
     en = F.col("b.description.en")
-    home = F.get(F.col("b.links.homepage"), 0)
     return parsed.select(
         F.col("b.id").alias("coin_id"),
         F.upper("b.symbol").alias("symbol"),
         F.col("b.name").alias("name"),
         F.col("b.market_cap_rank").try_cast("int").alias("market_cap_rank"),
-        F.nullif(F.substring(en, 1, 500), F.lit("")).alias("description"),
+        truncate_description(en).alias("description"),
         F.try_to_date("b.genesis_date", "yyyy-MM-dd").alias("genesis_date"),
         F.col("b.hashing_algorithm").alias("hashing_algorithm"),
-        F.nullif(home, F.lit("")).alias("homepage"),
+        first_homepage("b.links.homepage").alias("homepage"),
         cut_to_seconds("fetched_at").alias("extracted_at"),
     )
 
