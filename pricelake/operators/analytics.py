@@ -238,7 +238,8 @@ def monthly_returns(returns: DataFrame) -> DataFrame:
 
 def weekly_candles(stg_prices: DataFrame) -> DataFrame:
     """Monday-to-Sunday weekly candles; weeks without rows are absent."""
-    week = F.date_trunc("week", F.col("date").cast("timestamp_ntz")).cast("date").alias("week_start")
+    # dayofweek is 1 for Sunday ... 7 for Saturday; step back to that week's Monday.
+    week = F.date_sub("date", (F.dayofweek("date") + 5) % 7).alias("week_start")
     return stg_prices.groupBy("coin_id", week).agg(
         F.min_by("open_usd", "date").alias("open_usd"),
         F.max("high_usd").alias("high_usd"),
