@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the model chain and its reports.
+"""Independent SQL statements (DuckDB dialect) for the model chain and its reports.
 
 Each constant states what one result holds, written independently of the
 DataFrame code, over the raw tables registered as views under their own

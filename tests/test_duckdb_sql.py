@@ -59,7 +59,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_duckdb_statement(spark, name, folder):
     from tests.conftest import data_root
     import os
 

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from pricelake.plans import jobs
-from tests import payload_reference as ref
+from tests import payload_rules as ref
 from tests.conftest import data_root
 
 
