@@ -111,3 +111,29 @@ def test_stream_logs_compact_without_changing_results(spark, source, monkeypatch
     ]:
         out = stream_job(spark, data, tempfile.mkdtemp(prefix="stream-out-"), files_per_trigger=1)
         assert _bag(out) == _bag(batch_job(spark, source)), stream_job.__name__
+
+
+def test_stream_extract_treats_late_charts_as_missing(spark, tmp_path):
+    # Made-up responses: run 1's chart comes two hours after its candles, run 2's chart comes first.
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    day = 86400000 * 20500
+    t = dt.datetime(2026, 2, 1, 12, 0, 0)
+    ohlc = "[[%d, 1.0, 2.0, 0.5, 1.5]]" % day
+    chart = '{"total_volumes": [[%d, 7.0]], "market_caps": [[%d, 9.0]]}' % (day, day)
+    rows = [
+        (1, 1, "coin", "ohlc", ohlc, t),
+        (2, 1, "coin", "market_chart", chart, t + dt.timedelta(hours=2)),
+        (3, 2, "coin", "market_chart", chart, t + dt.timedelta(hours=3)),
+        (4, 2, "coin", "ohlc", ohlc, t + dt.timedelta(hours=3, minutes=5)),
+    ]
+    cols = ["payload_id", "run_id", "coin_id", "kind", "body", "fetched_at"]
+    folder = tmp_path / "api_payloads.parquet"
+    folder.mkdir()
+    for i, r in enumerate(rows):
+        pq.write_table(pa.Table.from_pylist([dict(zip(cols, r))]), str(folder / f"part-{i}.parquet"))
+    pq.write_table(pa.Table.from_pylist([{"coin_id": "coin", "added_at": t}]), str(tmp_path / "tracked_coins.parquet"))
+    out = stream_extract.stream_extract_prices(spark, str(tmp_path), tempfile.mkdtemp(), files_per_trigger=1)
+    got = sorted((r["extracted_at"], r["volume_usd"], r["market_cap_usd"]) for r in out.collect())
+    assert got == [(t, None, None), (t + dt.timedelta(hours=3, minutes=5), 7.0, 9.0)]
