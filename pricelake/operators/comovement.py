@@ -139,3 +139,28 @@ def return_correlation_pairs(
         (F.col("common_days") >= min_days) & moving, round_half_up(cov / F.sqrt(vx * vy), 4)
     )
     return total.select("coin_a", "coin_b", "common_days", corr.alias("correlation"))
+
+
+def rolling_beta(
+    returns: DataFrame, reference: str, rows: int = 90, min_rows: int = MIN_COMMON_DAYS
+) -> DataFrame:
+    """Beta of each coin to ``reference`` over its trailing ``rows`` common dates.
+
+    The reference's return is attached per date as in ``beta_to_reference``;
+    the moments are window aggregates over the coin's common-date rows, so
+    regime changes show up as a moving beta.
+    """
+    kept = with_returns_only(returns).select("coin_id", "date", "daily_return_pct")
+    ref_r = F.max(F.when(F.col("coin_id") == reference, F.col("daily_return_pct"))).over(Window.partitionBy("date"))
+    paired = kept.withColumn("ref_r", ref_r).where((F.col("coin_id") != reference) & F.col("ref_r").isNotNull())
+    w = Window.partitionBy("coin_id").orderBy("date").rowsBetween(-(rows - 1), Window.currentRow)
+    r, rr = F.col("daily_return_pct"), F.col("ref_r")
+    stats = paired.select(
+        "coin_id",
+        "date",
+        F.count("*").over(w).alias("common_rows"),
+        F.covar_samp(r, rr).over(w).alias("cov"),
+        F.var_samp(rr).over(w).alias("ref_var"),
+    )
+    beta = F.when((F.col("common_rows") >= min_rows) & (F.col("ref_var") > 0), round_half_up(F.col("cov") / F.col("ref_var"), 4))
+    return stats.select("coin_id", "date", "common_rows", beta.alias(f"rolling_beta_{rows}"))

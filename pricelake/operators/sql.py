@@ -567,3 +567,15 @@ TRAILING_90D_SUMMARY = (
     with_layers("SELECT * FROM mart_coin_summary")
     .replace("FROM stg_prices WINDOW w AS", "FROM stg_prices WHERE date BETWEEN DATE '2026-04-02' AND DATE '2026-06-30' WINDOW w AS")
 )
+
+ROLLING_BETA_90 = with_layers(
+    f"""
+WITH r AS (SELECT coin_id, date, daily_return_pct AS x FROM int_daily_returns WHERE daily_return_pct IS NOT NULL),
+ref AS (SELECT date, x AS y FROM r WHERE coin_id = 'quorvex'),
+j AS (SELECT r.coin_id, r.date, r.x, ref.y FROM r JOIN ref USING (date) WHERE r.coin_id <> 'quorvex'),
+m AS (SELECT coin_id, date, count(*) OVER w AS common_rows, covar_samp(x, y) OVER w AS c, var_samp(y) OVER w AS v
+      FROM j WINDOW w AS (PARTITION BY coin_id ORDER BY date ROWS BETWEEN 89 PRECEDING AND CURRENT ROW))
+SELECT coin_id, date, common_rows, CASE WHEN common_rows >= 20 AND v > 0 THEN {r("c / v", 4)} END AS rolling_beta_90
+FROM m
+"""
+)

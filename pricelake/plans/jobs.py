@@ -346,6 +346,14 @@ def beta_to_reference_coin(spark: SparkSession, data_dir: str, reference: str =
     return comovement.beta_to_reference(_build(spark, data_dir).int_daily_returns, reference)
 
 
+def rolling_beta_90(spark: SparkSession, data_dir: str, reference: str = "quorvex") -> DataFrame:
+    return comovement.rolling_beta(_build(spark, data_dir).int_daily_returns, reference, 90)
+
+
+def payload_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.payload_latency_report(RawTables(spark, data_dir).api_payloads)
+
+
 def approx_distinct_coins_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_distinct_coins_daily(RawTables(spark, data_dir).historical_prices)
 

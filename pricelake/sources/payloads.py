@@ -393,3 +393,21 @@ def run_completeness(payloads: DataFrame) -> DataFrame:
     return per_run.withColumn(
         "duration_seconds", F.timestamp_diff("SECOND", "first_fetched_at", "last_fetched_at").cast("bigint")
     )
+
+
+def payload_latency_report(payloads: DataFrame) -> DataFrame:
+    """Per run and response kind: responses and seconds from the run's first fetch.
+
+    The run's start is a window minimum over the run's responses (a run
+    holds a few dozen), so slow extractions show up without a join.
+    """
+    distinct = distinct_payloads(payloads)
+    start = F.min("fetched_at").over(Window.partitionBy("run_id"))
+    delays = distinct.select(
+        "run_id", "kind", F.timestamp_diff("SECOND", start, F.col("fetched_at")).alias("delay_seconds")
+    )
+    return delays.groupBy("run_id", "kind").agg(
+        F.count("*").alias("responses"),
+        F.round(F.avg("delay_seconds"), 1).alias("mean_delay_seconds"),
+        F.max("delay_seconds").cast("bigint").alias("max_delay_seconds"),
+    )

@@ -54,6 +54,7 @@ CASES = {
     "coin_metadata_history": (jobs.coin_metadata_history, sql.COIN_METADATA_HISTORY, ["coin_id", "valid_from"]),
     "volatility_trend_flag": (jobs.volatility_trend_flag, sql.VOLATILITY_TREND_FLAG, ["coin_id", "date"]),
     "trailing_90d_summary": (jobs.trailing_90d_summary, sql.TRAILING_90D_SUMMARY, ["coin_id"]),
+    "rolling_beta_90": (jobs.rolling_beta_90, sql.ROLLING_BETA_90, ["coin_id", "date"]),
 }
 
 

@@ -146,3 +146,19 @@ def test_chart_alignment_report(spark, folder):
     expected = ref.chart_alignment(_rows(folder, "api_payloads"), _rows(folder, "tracked_coins"))
     got = [tuple(r) for r in jobs.chart_alignment_report(spark, folder).collect()]
     assert _bag(got) == _bag(expected)
+
+
+def test_payload_latency_report(spark, folder):
+    payloads = ref.distinct_payloads(_rows(folder, "api_payloads"))
+    start = {}
+    for p in payloads:
+        start[p["run_id"]] = min(start.get(p["run_id"], p["fetched_at"]), p["fetched_at"])
+    groups = {}
+    for p in payloads:
+        delay = int((p["fetched_at"] - start[p["run_id"]]).total_seconds())
+        groups.setdefault((p["run_id"], p["kind"]), []).append(delay)
+    got = {(r["run_id"], r["kind"]): r for r in jobs.payload_latency_report(spark, folder).collect()}
+    assert set(got) == set(groups)
+    for k, delays in groups.items():
+        assert got[k]["responses"] == len(delays) and got[k]["max_delay_seconds"] == max(delays)
+        assert abs(got[k]["mean_delay_seconds"] - sum(delays) / len(delays)) <= 0.05 + 1e-9
