@@ -10,6 +10,8 @@ checkpoint folder and return what they stored.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,17 +139,26 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
 # ---------------------------------------------------------------- reports
 
 
-def top_performers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return reports.top_performers(_build(spark, data_dir).mart_coin_summary, k)
+def _mart(spark: SparkSession, data_dir: str, name: str, marts_dir: str | None) -> DataFrame:
+    """A mart as stored by ``full_refresh`` under ``marts_dir``, else computed from the raw tables."""
+    if marts_dir:
+        return spark.read.parquet(os.path.join(marts_dir, name))
+    return getattr(_build(spark, data_dir), name)
 
 
-def risk_vs_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.risk_vs_return(_build(spark, data_dir).mart_coin_summary)
+def top_performers(spark: SparkSession, data_dir: str, k: int = 5, marts_dir: str | None = None) -> DataFrame:
+    return reports.top_performers(_mart(spark, data_dir, "mart_coin_summary", marts_dir), k)
 
 
-def volatility_history(spark: SparkSession, data_dir: str, symbol: str = "QVX") -> DataFrame:
-    b = _build(spark, data_dir)
-    return reports.volatility_history(b.mart_price_volatility, b.stg_coins, symbol)
+def risk_vs_return(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
+    return reports.risk_vs_return(_mart(spark, data_dir, "mart_coin_summary", marts_dir))
+
+
+def volatility_history(
+    spark: SparkSession, data_dir: str, symbol: str = "QVX", marts_dir: str | None = None
+) -> DataFrame:
+    volatility = _mart(spark, data_dir, "mart_price_volatility", marts_dir)
+    return reports.volatility_history(volatility, _build(spark, data_dir).stg_coins, symbol)
 
 
 # ---------------------------------------------------------------- quality
@@ -276,8 +287,8 @@ def rolling_sharpe_30(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.rolling_sharpe_30(_build(spark, data_dir).int_daily_returns)
 
 
-def volatility_trend_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.volatility_trend_flag(_build(spark, data_dir).mart_price_volatility)
+def volatility_trend_flag(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
+    return analytics.volatility_trend_flag(_mart(spark, data_dir, "mart_price_volatility", marts_dir))
 
 
 def daily_market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,8 +339,8 @@ def weekly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.weekly_candles(_build(spark, data_dir).stg_prices)
 
 
-def latest_market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.latest_market_snapshot(_build(spark, data_dir).mart_daily_returns)
+def latest_market_snapshot(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
+    return analytics.latest_market_snapshot(_mart(spark, data_dir, "mart_daily_returns", marts_dir))
 
 
 def trailing_90d_summary(spark: SparkSession, data_dir: str, as_of_date: str = AS_OF_DATE) -> DataFrame:

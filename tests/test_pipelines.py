@@ -145,3 +145,11 @@ def test_metadata_history_merge_in_parts(spark, sf0001):
     assert _bag(table.read()) == expected
     jobs.merge_metadata_history(table, meta)
     assert _bag(table.read()) == expected
+
+
+def test_reports_read_stored_marts(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="refresh-")
+    jobs.full_refresh(spark, sf0001, out).collect()
+    for job in (jobs.top_performers, jobs.risk_vs_return, jobs.volatility_history, jobs.volatility_trend_flag,
+                jobs.latest_market_snapshot):
+        assert _bag(job(spark, sf0001, marts_dir=out)) == _bag(job(spark, sf0001)), job.__name__
