@@ -28,7 +28,8 @@ def publish_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop FileSystem of ``path``, the path itself and the JVM view."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -36,13 +37,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath, _ = _fs(spark, path)
+    fs, jpath, _ = hadoop_fs(spark, path)
     return fs.exists(jpath)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file (overwriting)."""
-    fs, jpath, _ = _fs(spark, path)
+    fs, jpath, _ = hadoop_fs(spark, path)
     out = fs.create(jpath, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -51,7 +52,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, jpath, jvm = _fs(spark, path)
+    fs, jpath, jvm = hadoop_fs(spark, path)
     if not fs.exists(jpath):
         return None
     stream = fs.open(jpath)
@@ -75,7 +76,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def _versions(self) -> list[tuple[int, bool]]:
-        fs, jpath, jvm = _fs(self.spark, self.root)
+        fs, jpath, jvm = hadoop_fs(self.spark, self.root)
         if not fs.exists(jpath):
             return []
         found = []

@@ -19,7 +19,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricelake.sources.sinks import _fs, path_exists
+from pricelake.sources.sinks import hadoop_fs, path_exists
 
 BATCH = "batch_id"
 _SNAPSHOT = re.compile(r"^upto=(\d+)$")
@@ -39,7 +39,7 @@ class BatchLog:
 
     def _snapshot(self, part: str) -> tuple[int, str] | None:
         """The newest committed snapshot of ``part``: (newest batch covered, path)."""
-        fs, jpath, jvm = _fs(self.spark, f"{self.root}/_snapshots/{part}")
+        fs, jpath, jvm = hadoop_fs(self.spark, f"{self.root}/_snapshots/{part}")
         if not fs.exists(jpath):
             return None
         found = []

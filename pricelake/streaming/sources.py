@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.sources.schemas import RAW_TABLES
+from pricelake.sources.sinks import hadoop_fs
 from pricelake.sources.tables import table_path
 
 
@@ -20,6 +19,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigge
     reader = spark.readStream.schema(RAW_TABLES[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isdir(path) or "://" in path:
+    fs, jpath, _ = hadoop_fs(spark, path)
+    if fs.getFileStatus(jpath).isDirectory():
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.option("pathGlobFilter", jpath.getName()).parquet(jpath.getParent().toString())
