@@ -287,9 +287,11 @@ def latest_market_snapshot(daily: DataFrame) -> DataFrame:
 def ewma_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
     """Exponentially weighted volatility: v1 = r1^2, vn = decay * vn-1 + (1 - decay) * rn^2.
 
-    Unrolled, vn = decay^(n-1) * r1^2 + sum over k >= 2 of (1 - decay) * decay^(n-k) * rk^2,
-    a running sum of ``rk^2 * decay^-k`` scaled by ``decay^n``. The scaling is
-    done in log space per row block to stay within double range on long series.
+    Unrolled, vn = decay^n * S_n with S_n a running sum of ``w_k * r_k^2 * decay^-k``
+    (w_1 = 1, else 1 - decay), so the recursion becomes one running-sum window
+    on the JVM instead of a row-by-row loop. ``decay^-k`` stays within double
+    range for series of up to about 11,000 rows per coin (30 years of daily
+    rows); the candle history here spans two years.
     """
     kept = with_returns_only(returns)
     w = series_window()
@@ -297,8 +299,6 @@ def ewma_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
     base = kept.select("coin_id", "date", "daily_return_pct", n.alias("n"))
     r2 = F.col("daily_return_pct") * F.col("daily_return_pct")
     weight = F.when(F.col("n") == 1, F.lit(1.0)).otherwise(F.lit(1.0 - decay))
-    # decay^(n - k) = exp((n - k) * ln(decay)); the running sum is taken over
-    # rk^2 * weight * decay^(-k + n0) with n0 a coin-independent anchor.
     ln_d = math.log(decay)
     term = r2 * weight * F.exp(-F.col("n") * F.lit(ln_d))
     terms = base.withColumn("t", term)
