@@ -407,3 +407,38 @@ def trailing_summary(
     window_rows = stg_prices.where((F.col("date") >= start) & (F.col("date") <= end))
     return mart_coin_summary(int_daily_returns(window_rows), coins)
 
+
+
+def return_dispersion_daily(returns: DataFrame) -> DataFrame:
+    """Per date: how many coins have a return and the cross-sectional spread of those returns.
+
+    A partial aggregate per date; the spread is the sample deviation across
+    coins (NULL with fewer than two), a market-wide stress gauge.
+    """
+    kept = with_returns_only(returns)
+    r = F.col("daily_return_pct")
+    return kept.groupBy("date").agg(
+        F.count("*").alias("coins"),
+        round_half_up(F.stddev_samp(r), 4).alias("return_dispersion_pct"),
+        round_half_up(F.max(r) - F.min(r), 4).alias("return_range_pct"),
+    )
+
+
+def drawdown_recovery_days(stg_prices: DataFrame) -> DataFrame:
+    """Days from each coin's deepest trough until the close first regains the prior peak.
+
+    NULL when the close never regains it; 0 for a coin that never fell.
+    """
+    worst = max_drawdown(stg_prices).select("coin_id", "peak_close_usd", "trough_date", "max_drawdown_pct")
+    after = stg_prices.select("coin_id", "date", "close_usd").join(worst, "coin_id")
+    recovered = after.where((F.col("date") > F.col("trough_date")) & (F.col("close_usd") >= F.col("peak_close_usd")))
+    first = recovered.groupBy("coin_id").agg(F.min("date").alias("recovery_date"))
+    joined = worst.join(first, "coin_id", "left")
+    days = F.when(F.col("max_drawdown_pct") == 0, F.lit(0)).otherwise(F.datediff("recovery_date", "trough_date"))
+    return joined.select(
+        "coin_id",
+        "trough_date",
+        "max_drawdown_pct",
+        F.when(F.col("max_drawdown_pct") == 0, F.col("trough_date")).otherwise(F.col("recovery_date")).alias("recovery_date"),
+        days.cast("bigint").alias("recovery_days"),
+    )

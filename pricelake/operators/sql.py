@@ -445,8 +445,7 @@ WHERE rn = 1
 """
 )
 
-MAX_DRAWDOWN = with_layers(
-    f"""
+_MAX_DRAWDOWN_BODY = f"""
 WITH p AS (
   SELECT coin_id, date, close_usd,
          max(close_usd) OVER (PARTITION BY coin_id ORDER BY date ROWS UNBOUNDED PRECEDING) AS peak
@@ -462,7 +461,8 @@ SELECT t.coin_id, {r("t.max_dd", 4)} AS max_drawdown_pct,
        (SELECT close_usd FROM d d3 WHERE d3.coin_id = t.coin_id AND d3.date = t.trough_date) AS trough_close_usd
 FROM t
 """
-)
+
+MAX_DRAWDOWN = with_layers(_MAX_DRAWDOWN_BODY)
 
 BETA_TO_REFERENCE_COIN = with_layers(
     f"""
@@ -579,3 +579,24 @@ SELECT coin_id, date, common_rows, CASE WHEN common_rows >= 20 AND v > 0 THEN {r
 FROM m
 """
 )
+
+RETURN_DISPERSION_DAILY = with_layers(
+    f"""
+SELECT date, count(*) AS coins, {r("stddev_samp(daily_return_pct)", 4)} AS return_dispersion_pct,
+       {r("max(daily_return_pct) - min(daily_return_pct)", 4)} AS return_range_pct
+FROM int_daily_returns WHERE daily_return_pct IS NOT NULL GROUP BY date
+"""
+)
+
+DRAWDOWN_RECOVERY_DAYS = with_layers(
+    "WITH dd AS (" + _MAX_DRAWDOWN_BODY + """)
+SELECT dd.coin_id, dd.trough_date, dd.max_drawdown_pct,
+       CASE WHEN dd.max_drawdown_pct = 0 THEN dd.trough_date
+            ELSE (SELECT min(s.date) FROM stg_prices s WHERE s.coin_id = dd.coin_id AND s.date > dd.trough_date
+                  AND s.close_usd >= dd.peak_close_usd) END AS recovery_date,
+       CASE WHEN dd.max_drawdown_pct = 0 THEN 0
+            ELSE date_diff('day', dd.trough_date, (SELECT min(s.date) FROM stg_prices s WHERE s.coin_id = dd.coin_id
+                  AND s.date > dd.trough_date AND s.close_usd >= dd.peak_close_usd)) END AS recovery_days
+FROM dd
+"""
+)

@@ -357,6 +357,14 @@ def beta_to_reference_coin(spark: SparkSession, data_dir: str, reference: str =
     return comovement.beta_to_reference(_build(spark, data_dir).int_daily_returns, reference)
 
 
+def return_dispersion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.return_dispersion_daily(_build(spark, data_dir).int_daily_returns)
+
+
+def drawdown_recovery_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.drawdown_recovery_days(_build(spark, data_dir).stg_prices)
+
+
 def rolling_beta_90(spark: SparkSession, data_dir: str, reference: str = "quorvex") -> DataFrame:
     return comovement.rolling_beta(_build(spark, data_dir).int_daily_returns, reference, 90)
 

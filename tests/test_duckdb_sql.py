@@ -55,6 +55,8 @@ CASES = {
     "volatility_trend_flag": (jobs.volatility_trend_flag, sql.VOLATILITY_TREND_FLAG, ["coin_id", "date"]),
     "trailing_90d_summary": (jobs.trailing_90d_summary, sql.TRAILING_90D_SUMMARY, ["coin_id"]),
     "rolling_beta_90": (jobs.rolling_beta_90, sql.ROLLING_BETA_90, ["coin_id", "date"]),
+    "return_dispersion_daily": (jobs.return_dispersion_daily, sql.RETURN_DISPERSION_DAILY, ["date"]),
+    "drawdown_recovery_days": (jobs.drawdown_recovery_days, sql.DRAWDOWN_RECOVERY_DAYS, ["coin_id"]),
 }
 
 
