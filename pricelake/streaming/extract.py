@@ -88,18 +88,25 @@ class StreamingExtractor:
         if emitted is not None:
             pending = pending.join(emitted, "payload_id", "left_anti")
         if not flush:
-            seen = [p for p in (self._before("pending", batch_id + 1), self._before("charts", batch_id + 1)) if p is not None]
-            newest = seen[0].select(F.max("fetched_at").alias("t"))
-            if len(seen) > 1:
-                newest = newest.unionByName(seen[1].select(F.max("chart_fetched_at").alias("t")))
-            watermark = newest.agg(F.max("t").alias("t")).select(
-                (F.col("t") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(self.lateness_s))).alias("wm")
-            )
-            pending = pending.crossJoin(F.broadcast(watermark)).where(self._window_end() < F.col("wm")).drop("wm")
+            watermark = self._watermark(batch_id)
+            if watermark is None:
+                return
+            pending = pending.where(self._window_end() < F.lit(watermark.isoformat(sep=" ")).cast("timestamp_ntz"))
         self.log.write(pending.select("payload_id"), batch_id, "emitted")
         charts = self._before("charts", batch_id + 1)
         self.log.write(self._candles(pending, charts), batch_id, "candles")
 
+    def _watermark(self, batch_id: int) -> dt.datetime | None:
+        """Newest fetch time seen up to this batch, minus the allowed lateness (one scalar)."""
+        newest = [
+            df.agg(F.max(col)).first()[0]
+            for df, col in ((self._before("pending", batch_id + 1), "fetched_at"),
+                            (self._before("charts", batch_id + 1), "chart_fetched_at"))
+            if df is not None
+        ]
+        newest = [t for t in newest if t is not None]
+        return max(newest) - dt.timedelta(seconds=self.lateness_s) if newest else None
+
     def _candles(self, ohlc: DataFrame, charts: DataFrame | None) -> DataFrame:
         exploded = pl.explode_candles(ohlc, ("fetched_at",))
         if charts is None:
