@@ -13,6 +13,7 @@ from pricelake.functions.columns import (
     intraday_range_usd,
     log_growth,
     nan_to_null,
+    ntz_literal,
     null_as_zero,
     pct_change,
     round_half_up,
@@ -36,6 +37,7 @@ __all__ = [
     "intraday_range_usd",
     "log_growth",
     "nan_to_null",
+    "ntz_literal",
     "null_as_zero",
     "pct_change",
     "round_half_up",

@@ -21,6 +21,13 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a string or a naive datetime, with no time-zone shift."""
+    if hasattr(value, "isoformat"):
+        value = value.isoformat(sep=" ")
+    return F.lit(value).cast("timestamp_ntz")
+
+
 def nan_to_null(c: str | Column) -> Column:
     """NaN becomes NULL; a raw CSV load holds NaN where a value is missing."""
     c = _col(c)

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.functions.columns import PRICE_COLUMNS, age_seconds, freshness_status
+from pricelake.functions.columns import PRICE_COLUMNS, age_seconds, freshness_status, ntz_literal
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -116,7 +116,7 @@ def source_freshness(
     tables: dict[str, DataFrame], as_of: datetime | str, column: str = "extracted_at"
 ) -> DataFrame:
     """Grade the age of each table's newest load; an empty table is an error."""
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = ntz_literal(as_of)
     frames = [
         df.agg(F.max(column).alias("max_loaded_at")).select(
             F.lit(name).alias("table_name"), "max_loaded_at"
@@ -129,7 +129,7 @@ def source_freshness(
 
 def stale_coins(prices: DataFrame, as_of: datetime | str) -> DataFrame:
     """Per coin: newest candle date and load, and the freshness grade of that load."""
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = ntz_literal(as_of)
     per_coin = prices.groupBy(F.lower("coin_id").alias("coin_id")).agg(
         F.max("date").alias("last_date"), F.max("extracted_at").alias("last_extracted_at")
     )

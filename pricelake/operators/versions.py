@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.columns import PRICE_COLUMNS, nan_to_null
+from pricelake.functions.columns import PRICE_COLUMNS, nan_to_null, ntz_literal
 
 CANDLE_COLUMNS = ["coin_id", "date", *PRICE_COLUMNS, "extracted_at"]
 
@@ -71,7 +71,7 @@ def pick_current_candles(normalized: DataFrame) -> DataFrame:
 
 def prices_as_known_at(prices: DataFrame, known_at: datetime | str) -> DataFrame:
     """Current candles as they were known at ``known_at`` (loads after it ignored)."""
-    cutoff = F.lit(known_at).cast("timestamp_ntz")
+    cutoff = ntz_literal(known_at)
     return current_candles(prices.where(F.col("extracted_at") <= cutoff))
 
 

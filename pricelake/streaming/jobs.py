@@ -15,7 +15,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.functions.columns import PRICE_COLUMNS, age_seconds, freshness_status, nan_to_null
+from pricelake.functions.columns import (
+    PRICE_COLUMNS,
+    age_seconds,
+    freshness_status,
+    nan_to_null,
+    ntz_literal,
+)
 from pricelake.operators import series, staging
 from pricelake.operators.versions import CANDLE_TIE_ORDER, METADATA_ATTRIBUTES, normalize_candles
 from pricelake.streaming.batch_log import BatchLog
@@ -109,7 +115,7 @@ def stream_coin_freshness(
     )
     run_to_end(updates, _log_sink(log, ["coin_id"]), f"{table_dir}/checkpoint")
     state = log.latest(["coin_id"])
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = ntz_literal(as_of)
     aged = state.withColumn("age_seconds", age_seconds("last_extracted_at", as_of_col))
     return aged.withColumn("status", freshness_status("age_seconds"))
 

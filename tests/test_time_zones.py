@@ -28,3 +28,21 @@ def test_same_results_in_other_session_time_zones(spark, odd_dir, zone):
             assert _bag(getattr(jobs, name)(spark, odd_dir)) == utc[name], name
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_datetime_parameters_keep_their_wall_clock(spark, sf0001):
+    import datetime as dt
+
+    from pricelake.operators import quality
+    from pricelake.sources.tables import RawTables
+
+    raw = RawTables(spark, sf0001).historical_prices
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "Pacific/Auckland"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(_bag(quality.stale_coins(raw, dt.datetime(2026, 7, 5, 12, 0, 0))))
+        assert results[0] == results[1] == _bag(jobs.stale_coins(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
