@@ -115,8 +115,14 @@ def test_plan_shapes(spark, sf001):
         dedup = _exchanges(b.stg_prices)
         assert _exchanges(b.int_daily_returns) == dedup + 1
         assert _exchanges(b.mart_price_volatility) == dedup + 2
-        plan = b.mart_daily_returns._jdf.queryExecution().executedPlan().toString()
-        assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+        coins = _exchanges(b.stg_coins)
+        # The summary aggregate and the running product reuse the coin partitioning of the lag.
+        assert _exchanges(b.mart_coin_summary) == dedup + 1 + coins
+        assert _exchanges(b.mart_daily_returns) == dedup + 1 + coins
+        for df in (b.int_daily_returns, b.mart_coin_summary, b.mart_daily_returns, b.mart_price_volatility):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+            assert "SinglePartition" not in plan
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
