@@ -442,3 +442,31 @@ def drawdown_recovery_days(stg_prices: DataFrame) -> DataFrame:
         F.when(F.col("max_drawdown_pct") == 0, F.col("trough_date")).otherwise(F.col("recovery_date")).alias("recovery_date"),
         days.cast("bigint").alias("recovery_days"),
     )
+
+
+def liquidity_gaps(stg_prices: DataFrame) -> DataFrame:
+    """Per coin: runs of consecutive rows with zero or missing volume (illiquid periods).
+
+    Runs are numbered with a running count of run starts (gaps and islands)
+    and measured with aggregates; coins without such rows are absent.
+    """
+    w = series_window()
+    illiquid = F.coalesce(F.col("volume_usd") == 0, F.lit(True))
+    flagged = stg_prices.select("coin_id", "date", illiquid.alias("dry"))
+    starts = flagged.withColumn(
+        "start", F.col("dry") & ~F.coalesce(F.lag("dry").over(w), F.lit(False))
+    ).withColumn("run_id", F.sum(F.col("start").cast("int")).over(running()))
+    runs = starts.where("dry").groupBy("coin_id", "run_id").agg(
+        F.count("*").alias("length"), F.min("date").alias("run_start")
+    )
+    longest = F.max(F.struct(F.col("length"), F.negative(F.unix_date("run_start")).alias("neg")))
+    per_coin = runs.groupBy("coin_id").agg(
+        F.sum("length").alias("illiquid_rows"), F.count("*").alias("illiquid_runs"), longest.alias("top")
+    )
+    return per_coin.select(
+        "coin_id",
+        F.col("illiquid_rows").cast("bigint").alias("illiquid_rows"),
+        "illiquid_runs",
+        F.col("top.length").alias("longest_illiquid_run"),
+        F.date_from_unix_date(F.negative(F.col("top.neg"))).alias("longest_run_start"),
+    )

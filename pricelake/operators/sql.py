@@ -600,3 +600,16 @@ SELECT dd.coin_id, dd.trough_date, dd.max_drawdown_pct,
 FROM dd
 """
 )
+
+LIQUIDITY_GAPS = with_layers(
+    """
+WITH f AS (SELECT coin_id, date, coalesce(volume_usd = 0, true) AS dry FROM stg_prices),
+s AS (SELECT *, CASE WHEN dry AND NOT coalesce(lag(dry) OVER w, false) THEN 1 ELSE 0 END AS st
+      FROM f WINDOW w AS (PARTITION BY coin_id ORDER BY date)),
+g AS (SELECT *, sum(st) OVER (PARTITION BY coin_id ORDER BY date ROWS UNBOUNDED PRECEDING) AS run FROM s),
+runs AS (SELECT coin_id, run, count(*) AS len, min(date) AS run_start FROM g WHERE dry GROUP BY coin_id, run)
+SELECT coin_id, sum(len) AS illiquid_rows, count(*) AS illiquid_runs, max(len) AS longest_illiquid_run,
+       arg_max(run_start, (len, -epoch(run_start))) AS longest_run_start
+FROM runs GROUP BY coin_id
+"""
+)

@@ -365,6 +365,10 @@ def drawdown_recovery_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.drawdown_recovery_days(_build(spark, data_dir).stg_prices)
 
 
+def liquidity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.liquidity_gaps(_build(spark, data_dir).stg_prices)
+
+
 def rolling_beta_90(spark: SparkSession, data_dir: str, reference: str = "quorvex") -> DataFrame:
     return comovement.rolling_beta(_build(spark, data_dir).int_daily_returns, reference, 90)
 

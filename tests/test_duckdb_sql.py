@@ -57,6 +57,7 @@ CASES = {
     "rolling_beta_90": (jobs.rolling_beta_90, sql.ROLLING_BETA_90, ["coin_id", "date"]),
     "return_dispersion_daily": (jobs.return_dispersion_daily, sql.RETURN_DISPERSION_DAILY, ["date"]),
     "drawdown_recovery_days": (jobs.drawdown_recovery_days, sql.DRAWDOWN_RECOVERY_DAYS, ["coin_id"]),
+    "liquidity_gaps": (jobs.liquidity_gaps, sql.LIQUIDITY_GAPS, ["coin_id"]),
 }
 
 
