@@ -67,7 +67,7 @@ class IncrementalDailyReturns:
         prices: DataFrame,
         metadata: DataFrame,
         table_dir: str,
-        batches_per_job: int = 92,
+        batches_per_job: int = 184,
     ):
         self.spark = spark
         per_load = (
@@ -181,7 +181,7 @@ class IncrementalDailyReturns:
 
 
 def incremental_refresh(
-    spark: SparkSession, prices: DataFrame, metadata: DataFrame, table_dir: str, batches_per_job: int = 92
+    spark: SparkSession, prices: DataFrame, metadata: DataFrame, table_dir: str, batches_per_job: int = 184
 ) -> DataFrame:
     """Bring the stored mart up to date with every load, resuming after the last applied batch."""
     refresher = IncrementalDailyReturns(spark, prices, metadata, table_dir, batches_per_job)
