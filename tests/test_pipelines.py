@@ -159,3 +159,12 @@ def test_reports_read_stored_marts(spark, sf0001):
     for job in (jobs.top_performers, jobs.risk_vs_return, jobs.volatility_history, jobs.volatility_trend_flag,
                 jobs.latest_market_snapshot):
         assert _bag(job(spark, sf0001, marts_dir=out)) == _bag(job(spark, sf0001)), job.__name__
+
+
+def test_full_refresh_publishes_views_and_quarantine(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="refresh-")
+    jobs.full_refresh(spark, sf0001, out).collect()
+    for name in ("stg_coins", "stg_prices", "int_daily_returns"):
+        assert _bag(spark.table(name)) == _bag(getattr(jobs, name)(spark, sf0001)), name
+    stored = spark.read.parquet(os.path.join(out, "rejected_candles"))
+    assert _bag(stored) == _bag(jobs.rejected_candles(spark, sf0001))
