@@ -8,7 +8,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import exact_dedup, language, quality, sentencepiece_fst, token_counts, toxicity
+from pricelake.llm import (
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    language,
+    licenses,
+    quality,
+    sentencepiece_fst,
+    suffix_dedup,
+    token_counts,
+    toxicity,
+)
 from pricelake.llm.samples import crc_fold
 from pricelake.sources.tables import read_table
 
@@ -88,3 +99,35 @@ def document_token_counts(
     docs = read_table(spark, data_dir, "documents")
     counts = token_counts.token_counts(docs, tokenizer_file(vocabulary).decode())
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return licenses.license_notices(docs, licenses.fit_licenses(docs))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a near copy of a benchmark item, with the item and the place."""
+    docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return decontamination.benchmark_matches(docs, benchmark)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word sequences."""
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard_join.near_duplicates(docs, words=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that stand elsewhere too."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = suffix_dedup.without_passages(docs, suffix_dedup.repeated_passages(docs))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return kept.select(
+        "doc_id",
+        F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
