@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 from pricelake.llm import decontamination, exact_dedup, jaccard_join, quality, sentencepiece_fst
 from pricelake.llm.jobs import tokenizer_file
 from pricelake.sources.tables import read_table
-from pricelake.sources.workspace import fresh_dir
+from pricelake.sources.workspace import checkpoint_root, fresh_dir
+
+
+#: Most ids that are sent to every executor to leave out their documents (about 100 MB).
+BROADCAST_ROWS = 2_000_000
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose doc_id is in ``dropped``."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` less the rows whose doc_id is in ``dropped``; few ids spare the texts a shuffle."""
+    checkpoint_root(docs.sparkSession)
+    ids = dropped.select("doc_id").distinct().checkpoint()
+    if ids.count() <= BROADCAST_ROWS:
+        ids = F.broadcast(ids)
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
 
 
 def good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from itertools import groupby
 from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from pricelake.sources.workspace import checkpoint_root
 BROADCAST_ROWS = 2_000_000
 #: How far the sizes of sets that share a partitioning reach.
 CLASS_RATIO = 1.25
+#: Signatures that are brought together in one group.
+GROUP_SIGNATURES = 2_000_000
 #: Tokens that a node of the prefix tree holds.
 BLOCK = 16
 
@@ -90,6 +93,53 @@ def parity_sketch(tokens: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def set_name(tokens: np.ndarray) -> int:
+    """A 64-bit name of a whole set."""
+    return int(mixed(mixed(tokens).sum(keepdims=True)).view(np.int64)[0])
+
+
+def signature_runs(sets: dict[int, np.ndarray], deal: Partitioning, groups: int) -> dict[str, list]:
+    """The signatures of many sets, sorted and cut by the group that each belongs to.
+
+    A group takes an equal share of all signatures, so 32 bits are enough to tell those of one
+    group apart; the few that meet by chance are sorted out by the exact comparison.
+    """
+    names = np.array(list(sets), np.int64)
+    found = [deal.signatures(tokens) for tokens in sets.values()]
+    owners = np.repeat(np.arange(len(sets)), [len(f) for f in found])
+    signatures = np.concatenate(found)
+    place = (signatures >> np.uint64(32)) % np.uint64(groups)
+    order = np.argsort(place, kind="stable")
+    edges = np.searchsorted(place[order], np.arange(groups + 1, dtype=np.uint64))
+    rows: dict[str, list] = {"place": [], "signatures": [], "owners": [], "nodes": []}
+    for number in np.flatnonzero(np.diff(edges)):
+        part = order[edges[number] : edges[number + 1]]
+        present, owner = np.unique(owners[part], return_inverse=True)
+        rows["place"].append(int(number))
+        rows["signatures"].append(signatures[part].astype(np.uint32).tobytes())
+        rows["owners"].append(owner.astype(np.uint16 if len(sets) <= 1 << 16 else np.uint32).tobytes())
+        rows["nodes"].append(names[present].tobytes())
+    return rows
+
+
+def shared_parts(runs: pd.DataFrame) -> pd.DataFrame:
+    """(part, node) for every signature of a group that belongs to more than one set."""
+    signatures, nodes = [], []
+    for run in runs.itertuples():
+        found = np.frombuffer(run.signatures, np.uint32)
+        width = np.uint16 if len(run.owners) == 2 * len(found) else np.uint32
+        signatures.append(found)
+        nodes.append(np.frombuffer(run.nodes, np.int64)[np.frombuffer(run.owners, width)])
+    signatures, nodes = np.concatenate(signatures), np.concatenate(nodes)
+    order = np.argsort(signatures, kind="stable")
+    signatures, nodes = signatures[order], nodes[order]
+    same = np.append(False, signatures[1:] == signatures[:-1])
+    shared = same | np.append(same[1:], False)
+    found = pd.DataFrame({"part": signatures[shared].astype(np.int64), "node": nodes[shared]}).drop_duplicates()
+    found = found[found.duplicated("part", keep=False)]
+    return found.assign(part=found["part"] + (int(runs["place"].iloc[0]) << 32))
+
+
 @dataclass
 class Node:
     """A node of a prefix tree: tokens, the sets that end here, and the sizes below."""
@@ -189,14 +239,14 @@ def near_duplicates(
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [ngram_set(text.as_py(), words) for text in batch["text"]]
-            nodes = [int(mixed(mixed(s).sum(keepdims=True)).view(np.int64)[0]) if len(s) else None for s in sets]
+            nodes = [set_name(s) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_pydict(
                 {
                     "id": batch["id"],
                     "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                     "node": pa.array(nodes, pa.int64()),
                     "sketch": pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64())),
-                    "parts": pa.array([deal.signatures(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    "signatures": pa.array([len(deal.signatures(s)) for s in sets], pa.int64()),
                 }
             )
 
@@ -207,7 +257,7 @@ def near_duplicates(
 
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     described = texts.mapInArrow(
-        describe, f"id {id_type}, n_shingles long, node long, sketch array<long>, parts array<long>"
+        describe, f"id {id_type}, n_shingles long, node long, sketch array<long>, signatures long"
     ).checkpoint()
     nodes = (
         described.where("node IS NOT NULL")
@@ -215,22 +265,32 @@ def near_duplicates(
         .agg(F.min("id").alias("id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
     )
 
-    parts = described.where("node IS NOT NULL").select("node", F.explode("parts").alias("part"))
-    shared = (
-        parts.groupBy("part")
-        .agg(F.min("node").alias("first_node"), F.max("node").alias("last_node"))
-        .where("first_node != last_node")
-        .select("part", "first_node")
-    )
-    members = parts.join(shared, "part").distinct().checkpoint()
+    total = described.agg(F.sum("signatures")).first()[0] or 0
+    groups = 1 + total // GROUP_SIGNATURES
+
+    def deal_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = {set_name(s): s for s in (ngram_set(text.as_py(), words) for text in batch["text"]) if len(s)}
+            if sets:
+                yield pa.RecordBatch.from_pydict(signature_runs(sets, deal, groups))
+
+    runs = texts.mapInArrow(deal_out, "place long, signatures binary, owners binary, nodes binary")
+    members = runs.groupBy("place").applyInPandas(shared_parts, "part long, node long").checkpoint()
+    first = members.groupBy("part").agg(F.min("node").alias("first_node"))
+    members = members.join(first, "part")
 
     involved = members.select("node").distinct()
     known = nodes.join(involved, "node").checkpoint()
-    wanted = known.select("id", "node")
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    tokens = texts.join(wanted, "id").select("node", "text").mapInArrow(tokens_of, "node long, tokens binary")
-    tokens = tokens.dropDuplicates(["node"]).checkpoint()
+
+    def similar_pairs(pairs: DataFrame) -> DataFrame:
+        """The pairs that are similar indeed; only the texts of their documents are read again."""
+        pairs = pairs.checkpoint()
+        ends = pairs.select(F.col("left").alias("node")).union(pairs.select("right")).distinct()
+        wanted = known.join(ends, "node").select("id", "node").checkpoint()
+        if wanted.count() <= BROADCAST_ROWS:
+            wanted = F.broadcast(wanted)
+        found = texts.join(wanted, "id").select("node", "text")
+        return verified(pairs, found.mapInArrow(tokens_of, "node long, tokens binary").checkpoint(), percent)
 
     def possible(pairs: DataFrame) -> DataFrame:
         """Pairs that sizes and sketches do not rule out."""
@@ -244,7 +304,7 @@ def near_duplicates(
         return sizes & ((100 + percent) * bits <= (100 - percent) * (F.col(a) + F.col(b)))
 
     stars = members.where("node != first_node").select(F.col("first_node").alias("left"), F.col("node").alias("right"))
-    links = verified(possible(stars.distinct()), tokens, percent).checkpoint()
+    links = similar_pairs(possible(stars.distinct())).checkpoint()
 
     labels = connected_components(links)
     labelled = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -258,7 +318,7 @@ def near_duplicates(
     one = rest.select("part", F.col("node").alias("left"), F.col("component").alias("c"), F.col("size").alias("a"), F.col("sketch").alias("s"))
     two = rest.select("part", F.col("node").alias("right"), F.col("component").alias("d"), F.col("size").alias("b"), F.col("sketch").alias("t"))
     across = one.join(two, "part").where((F.col("left") < F.col("right")) & (F.col("c") != F.col("d")) & may_link("a", "b", "s", "t"))
-    more = verified(across.select("left", "right").distinct(), tokens, percent).checkpoint()
+    more = similar_pairs(across.select("left", "right").distinct()).checkpoint()
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 
