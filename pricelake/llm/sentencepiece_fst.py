@@ -192,6 +192,7 @@ def decode_ids(rows: DataFrame, model_file: bytes, ids_col: str = "token_ids") -
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = transducer(model.value)
         for batch in batches:
-            yield pa.array([ids.as_py() and decoder.decode(ids.as_py()) for ids in batch], pa.string())
+            texts = [None if ids is None else decoder.decode(ids) for ids in batch.to_pylist()]
+            yield pa.array(texts, pa.string())
 
     return rows.withColumn("decoded", decode(ids_col))
