@@ -6,7 +6,7 @@ codegen and never leave the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # The six DOUBLE columns of a price candle, in table order.
@@ -39,14 +39,18 @@ def round_half_up(c: str | Column, scale: int) -> Column:
     return F.round(_col(c), scale)
 
 
-def exact_mean(c: str | Column, scale: int = 4) -> Column:
-    """Mean of values already rounded to ``scale`` decimals, computed in DECIMAL.
+def exact_mean(c: str | Column, window: WindowSpec | None = None, scale: int = 4) -> Column:
+    """Mean of values already rounded to ``scale`` decimals, over ``window`` if one is given.
 
-    Such a mean often lands exactly on a rounding tie; a double sum can miss
-    the tie by one ulp depending on summation order. Summing the exact
-    decimals makes the result independent of partitioning and order.
+    Such a mean often lands exactly on a rounding tie; a sum of fractions can miss the tie by
+    one ulp depending on summation order. Whole units of the last decimal add up exactly as
+    doubles below 2^53, and larger values still count, with a double's precision.
     """
-    return F.avg(_col(c).try_cast(f"decimal(38,{scale})"))
+    unit = F.lit(10.0**scale)
+    total, count = F.sum(F.rint(_col(c) * unit)), F.count(_col(c))
+    if window is not None:
+        total, count = total.over(window), count.over(window)
+    return F.try_divide(total, count * unit)
 
 
 def safe_divide(x: str | Column, y: str | Column) -> Column:
@@ -60,8 +64,9 @@ def null_as_zero(c: str | Column) -> Column:
 
 
 def log_growth(return_pct: str | Column) -> Column:
-    """Percent return to log growth ``ln(1 + r / 100)``; NULL at a total loss."""
-    return F.ln(F.lit(1.0) + _col(return_pct) / F.lit(100.0))
+    """Percent return to log growth ``ln(1 + r / 100)``: minus infinity at a total loss, NULL below."""
+    growth = F.lit(1.0) + _col(return_pct) / F.lit(100.0)
+    return F.when(growth == 0, F.lit(float("-inf"))).otherwise(F.ln(growth))
 
 
 def growth_to_pct(log_sum: str | Column) -> Column:

@@ -74,14 +74,13 @@ def rolling_sharpe_30(returns: DataFrame) -> DataFrame:
     stats = kept.select(
         "coin_id",
         "date",
-        exact_mean(r).over(w).alias("m_exact"),
+        exact_mean(r, w).alias("m"),
         F.stddev_samp(r).over(w).alias("s"),
     )
-    stats = stats.withColumn("m", F.col("m_exact").cast("double"))
     return stats.select(
         "coin_id",
         "date",
-        round_half_up("m_exact", 4).cast("double").alias("rolling_30d_avg_return"),
+        round_half_up("m", 4).alias("rolling_30d_avg_return"),
         round_half_up("s", 4).alias("rolling_30d_volatility"),
         round_half_up(F.try_divide(F.col("m"), F.col("s")), 4).alias("sharpe_30"),
     )
@@ -284,26 +283,36 @@ def latest_market_snapshot(daily: DataFrame) -> DataFrame:
     )
 
 
+#: Rows after which the exponentially weighted variance is carried on afresh.
+EWMA_BLOCK = 500
+
+
 def ewma_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
     """Exponentially weighted volatility: v1 = r1^2, vn = decay * vn-1 + (1 - decay) * rn^2.
 
-    Unrolled, vn = decay^n * S_n with S_n a running sum of ``w_k * r_k^2 * decay^-k``
-    (w_1 = 1, else 1 - decay), so the recursion becomes one running-sum window
-    on the JVM instead of a row-by-row loop. ``decay^-k`` stays within double
-    range for series of up to about 11,000 rows per coin (30 years of daily
-    rows); the candle history here spans two years.
+    Within a block of ``EWMA_BLOCK`` rows the recursion unrolls to decay^k times a running sum
+    of ``w_j * r_j^2 * decay^-j`` (w = 1 for a coin's first row, else 1 - decay), whose powers
+    stay far inside the range of a double. The variance at the end of each earlier block is
+    carried on, so series may have any length.
     """
     kept = with_returns_only(returns)
     w = series_window()
     n = F.row_number().over(w)
     base = kept.select("coin_id", "date", "daily_return_pct", n.alias("n"))
+    base = base.withColumn("block", F.floor((F.col("n") - 1) / EWMA_BLOCK)).withColumn(
+        "k", F.col("n") - F.col("block") * EWMA_BLOCK
+    )
     r2 = F.col("daily_return_pct") * F.col("daily_return_pct")
     weight = F.when(F.col("n") == 1, F.lit(1.0)).otherwise(F.lit(1.0 - decay))
     ln_d = math.log(decay)
-    term = r2 * weight * F.exp(-F.col("n") * F.lit(ln_d))
-    terms = base.withColumn("t", term)
-    v = F.sum("t").over(running()) * F.exp(F.col("n") * F.lit(ln_d))
-    return terms.select(
+    in_block = Window.partitionBy("coin_id", "block").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    faded = F.exp(F.col("k") * F.lit(ln_d))
+    own = base.withColumn("own", F.sum(r2 * weight / faded).over(in_block) * faded)
+    ends = F.collect_list(F.when(F.col("k") == EWMA_BLOCK, F.col("own")))
+    before = series_window().rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.aggregate("ends", F.lit(0.0), lambda v, end: v * F.lit(decay**EWMA_BLOCK) + end)
+    v = F.col("own") + carried * faded
+    return own.withColumn("ends", ends.over(before)).select(
         "coin_id", "date", "daily_return_pct", round_half_up(F.sqrt(v), 4).alias("ewma_volatility")
     )
 
@@ -320,23 +329,32 @@ def daily_market_breadth(returns: DataFrame) -> DataFrame:
         F.count_if(~up).alias("decliners"),
         F.count_if(r.isNotNull() & up.isNull()).alias("unchanged"),
         F.count_if(r.isNull()).alias("first_rows"),
-        round_half_up(exact_mean(r), 4).cast("double").alias("avg_daily_return_pct"),
+        round_half_up(exact_mean(r), 4).alias("avg_daily_return_pct"),
     )
 
 
+def date_part(parts: int = 64) -> F.Column:
+    """Which of ``parts`` parts of a date's cross-section a coin belongs to."""
+    return F.pmod(F.xxhash64("coin_id"), F.lit(parts))
+
+
 def daily_top_movers(returns: DataFrame, k: int = 5) -> DataFrame:
     """Per date, the ``k`` biggest gainers and losers, ties by coin id.
 
-    One exchange by date feeds both rankings (the two windows share the
-    partitioning), so the return series is computed once.
+    Both rankings are made within parts of a date first, so that a date's task gets only the
+    ``k`` best and worst of each part.
     """
-    kept = with_returns_only(returns).select("date", "coin_id", "daily_return_pct")
-    by_date = Window.partitionBy("date")
-    ranked = kept.select(
-        "*",
-        F.row_number().over(by_date.orderBy(F.desc("daily_return_pct"), F.asc("coin_id"))).alias("up"),
-        F.row_number().over(by_date.orderBy(F.asc("daily_return_pct"), F.asc("coin_id"))).alias("down"),
-    ).where((F.col("up") <= k) | (F.col("down") <= k))
+    ranked = with_returns_only(returns).select("date", "coin_id", "daily_return_pct", date_part().alias("part"))
+    for keys in (["date", "part"], ["date"]):
+        w = Window.partitionBy(*keys)
+        ranked = ranked.select(
+            "date",
+            "part",
+            "coin_id",
+            "daily_return_pct",
+            F.row_number().over(w.orderBy(F.desc("daily_return_pct"), F.asc("coin_id"))).alias("up"),
+            F.row_number().over(w.orderBy(F.asc("daily_return_pct"), F.asc("coin_id"))).alias("down"),
+        ).where((F.col("up") <= k) | (F.col("down") <= k))
     sides = F.array(
         F.when(F.col("up") <= k, F.struct(F.lit("gainer").alias("side"), F.col("up").alias("position"))),
         F.when(F.col("down") <= k, F.struct(F.lit("loser").alias("side"), F.col("down").alias("position"))),
@@ -350,16 +368,25 @@ def daily_top_movers(returns: DataFrame, k: int = 5) -> DataFrame:
 def daily_volume_leaders(stg_prices: DataFrame, k: int = 10) -> DataFrame:
     """Per date, the ``k`` highest volumes and their share of the date's total volume.
 
-    The date's total and the ranking are windows over the same date
-    partition: one exchange, and the staged candles are computed once.
+    Each part of a date hands on its ``k`` highest volumes and, with the first of them, its
+    total; the date's ranking and total are made of those.
     """
-    vols = stg_prices.where(F.col("volume_usd").isNotNull()).select("date", "coin_id", "volume_usd")
-    by_date = Window.partitionBy("date")
-    ranked = vols.select(
-        "*",
-        F.sum("volume_usd").over(by_date).alias("total"),
-        F.row_number().over(by_date.orderBy(F.desc("volume_usd"), F.asc("coin_id"))).cast("int").alias("position"),
-    ).where(F.col("position") <= k)
+    vols = stg_prices.where(F.col("volume_usd").isNotNull()).select(
+        "date", "coin_id", "volume_usd", date_part().alias("part"), F.col("volume_usd").alias("share_of_total")
+    )
+    ranked = vols
+    for keys in (["date", "part"], ["date"]):
+        w = Window.partitionBy(*keys)
+        position = F.row_number().over(w.orderBy(F.desc("volume_usd"), F.asc("coin_id"))).cast("int")
+        ranked = ranked.select(
+            "date",
+            "part",
+            "coin_id",
+            "volume_usd",
+            position.alias("position"),
+            F.sum("share_of_total").over(w).alias("total"),
+        ).where(F.col("position") <= k)
+        ranked = ranked.withColumn("share_of_total", F.when(F.col("position") == 1, F.col("total")))
     return ranked.select(
         "date",
         "position",

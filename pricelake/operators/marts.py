@@ -87,7 +87,7 @@ def coin_period_stats(returns: DataFrame) -> DataFrame:
         round_half_up(F.min("low_usd"), 4).alias("period_low_usd"),
         round_half_up(F.max("high_usd"), 4).alias("period_high_usd"),
         round_half_up(F.avg("close_usd"), 4).alias("avg_close_usd"),
-        round_half_up(exact_mean(r), 4).cast("double").alias("avg_daily_return_pct"),
+        round_half_up(exact_mean(r), 4).alias("avg_daily_return_pct"),
         round_half_up(F.stddev_samp(r), 4).alias("stddev_daily_return_pct"),
         round_half_up(F.max(r), 4).alias("best_day_return_pct"),
         round_half_up(F.min(r), 4).alias("worst_day_return_pct"),
@@ -121,10 +121,28 @@ def mart_daily_returns(returns: DataFrame, coins: DataFrame) -> DataFrame:
     return joined.select(*DAILY_RETURNS_COLUMNS)
 
 
-def volatility_rank() -> F.Column:
-    """Rank of coins on one date by intraday range, widest first, NULL last, ties share."""
-    w = Window.partitionBy("date").orderBy(F.desc_nulls_last("intraday_range_pct"))
-    return F.rank().over(w).cast("int")
+def with_volatility_rank(rows: DataFrame) -> DataFrame:
+    """Add each row's rank on its date by intraday range, widest first, NULL last, ties share.
+
+    A rank is one more than the number of rows with a wider range. Rows are first counted per
+    date and range, so a date's task gets its distinct ranges and not its coins.
+    """
+    wider = (
+        Window.partitionBy("rank_date")
+        .orderBy(F.desc_nulls_last("rank_range"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    ranks = (
+        rows.groupBy(F.col("date").alias("rank_date"), F.col("intraday_range_pct").alias("rank_range"))
+        .agg(F.count("*").alias("rows"))
+        .select(
+            "rank_date",
+            "rank_range",
+            (F.coalesce(F.sum("rows").over(wider), F.lit(0)) + 1).cast("int").alias("daily_volatility_rank"),
+        )
+    )
+    same = (F.col("date") == F.col("rank_date")) & F.col("intraday_range_pct").eqNullSafe(F.col("rank_range"))
+    return rows.join(ranks, same).drop("rank_date", "rank_range")
 
 
 def mart_price_volatility(returns: DataFrame) -> DataFrame:
@@ -132,7 +150,7 @@ def mart_price_volatility(returns: DataFrame) -> DataFrame:
 
     Rows without a return are removed before any frame, so a coin's first row
     is in neither the frames nor the ranking. The per-coin windows share one
-    exchange; the ranking needs one more, by date.
+    exchange.
     """
-    rolled = rolling_return_stats(with_returns_only(returns))
-    return rolled.select(*VOLATILITY_COLUMNS[:8], volatility_rank().alias("daily_volatility_rank"))
+    rolled = rolling_return_stats(with_returns_only(returns)).select(*VOLATILITY_COLUMNS[:8])
+    return with_volatility_rank(rolled)

@@ -104,5 +104,5 @@ def rolling_return_stats(returns: DataFrame) -> DataFrame:
         "*",
         round_half_up(F.stddev_samp(r).over(trailing_rows(7)), 4).alias("rolling_7d_volatility"),
         round_half_up(F.stddev_samp(r).over(trailing_rows(30)), 4).alias("rolling_30d_volatility"),
-        round_half_up(exact_mean(r).over(trailing_rows(7)), 4).cast("double").alias("rolling_7d_avg_return"),
+        round_half_up(exact_mean(r, trailing_rows(7)), 4).alias("rolling_7d_avg_return"),
     )

@@ -28,7 +28,7 @@ def _build(spark: SparkSession, data_dir: str) -> Build:
 
 
 def _metadata_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pl.well_formed(pl.distinct_payloads(RawTables(spark, data_dir).api_payloads), "metadata")
+    return pl.well_formed(pl.distinct_payloads(RawTables(spark, data_dir).api_payloads, "metadata"), "metadata")
 
 
 # ---------------------------------------------------------------- scans, sources and sinks
@@ -153,7 +153,7 @@ def attach_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_value_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart points reduced to one value per response, metric and date (last entry wins)."""
     raw = RawTables(spark, data_dir)
-    charts = pl.well_formed(pl.distinct_payloads(raw.api_payloads), "market_chart")
+    charts = pl.well_formed(pl.distinct_payloads(raw.api_payloads, "market_chart"), "market_chart")
     return pl.daily_chart_values(pl.explode_market_chart(charts))
 
 
@@ -236,10 +236,8 @@ def rolling_mean_return_7(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volatility_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    ranked = series.with_returns_only(_returns(spark, data_dir)).select(
-        "coin_id", "date", "intraday_range_pct", marts.volatility_rank().alias("daily_volatility_rank")
-    )
-    return ranked
+    rows = series.with_returns_only(_returns(spark, data_dir))
+    return marts.with_volatility_rank(rows.select("coin_id", "date", "intraday_range_pct"))
 
 
 # ---------------------------------------------------------------- orderings
@@ -318,7 +316,7 @@ def optional_json_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def epoch_ms_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
-    candles = pl.explode_candles(pl.well_formed(pl.distinct_payloads(raw.api_payloads), "ohlc"))
+    candles = pl.explode_candles(pl.well_formed(pl.distinct_payloads(raw.api_payloads, "ohlc"), "ohlc"))
     return candles.select("payload_id", "pos", "ts_ms", "date")
 
 

@@ -19,7 +19,7 @@ from pricelake.operators import analytics, approx, comovement, models, quality,
 from pricelake.plans import incremental, ingest, refresh
 from pricelake.plans.build import Build
 from pricelake.sources import csv_io, payloads
-from pricelake.sources.sinks import VersionedTable, publish_view
+from pricelake.sources.sinks import VersionedTable, publish_table, publish_view
 from pricelake.sources.tables import RawTables
 from pricelake.sources.workspace import fresh_dir
 from pricelake.streaming import extract as stream_extract
@@ -111,8 +111,16 @@ def stg_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_view(_build(spark, data_dir).stg_prices, "stg_prices")
 
 
-def rejected_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _build(spark, data_dir).rejected_candles
+def _stored(rows: DataFrame, name: str, table_dir: str | None) -> DataFrame:
+    """Store a job's result as a table, replacing what it held, and read it back."""
+    path = os.path.join(table_dir or fresh_dir(rows.sparkSession, "tables"), name)
+    publish_table(rows, path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def rejected_candles(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Candles that validation drops, stored as a quarantine table."""
+    return _stored(_build(spark, data_dir).rejected_candles, "rejected_candles", table_dir)
 
 
 def int_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,16 +128,16 @@ def int_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_view(_build(spark, data_dir).int_daily_returns, "int_daily_returns")
 
 
-def mart_coin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _build(spark, data_dir).mart_coin_summary
+def mart_coin_summary(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    return _stored(_build(spark, data_dir).mart_coin_summary, "mart_coin_summary", table_dir)
 
 
-def mart_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _build(spark, data_dir).mart_daily_returns
+def mart_daily_returns(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    return _stored(_build(spark, data_dir).mart_daily_returns, "mart_daily_returns", table_dir)
 
 
-def mart_price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _build(spark, data_dir).mart_price_volatility
+def mart_price_volatility(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    return _stored(_build(spark, data_dir).mart_price_volatility, "mart_price_volatility", table_dir)
 
 
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -233,8 +241,10 @@ def _payload_tables(spark: SparkSession, data_dir: str):
     return raw.api_payloads, raw.tracked_coins
 
 
-def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payloads.payload_quarantine(RawTables(spark, data_dir).api_payloads)
+def payload_quarantine(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Malformed responses with their reason, stored as a quarantine table."""
+    found = payloads.payload_quarantine(RawTables(spark, data_dir).api_payloads)
+    return _stored(found, "payload_quarantine", table_dir)
 
 
 def select_universe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,12 +253,12 @@ def select_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = payloads.distinct_payloads(RawTables(spark, data_dir).api_payloads)
+    p = payloads.distinct_payloads(RawTables(spark, data_dir).api_payloads, "ohlc")
     return payloads.explode_candles(payloads.well_formed(p, "ohlc"))
 
 
 def explode_market_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = payloads.distinct_payloads(RawTables(spark, data_dir).api_payloads)
+    p = payloads.distinct_payloads(RawTables(spark, data_dir).api_payloads, "market_chart")
     return payloads.explode_market_chart(payloads.well_formed(p, "market_chart"))
 
 

@@ -28,16 +28,21 @@ def norm_coin_id(c: str | Column) -> Column:
     return F.lower(F.regexp_replace(c, r"^[ \t\r\n]+|[ \t\r\n]+$", ""))
 
 
-def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """Each landed response once; a response landed twice is an identical copy."""
+def distinct_payloads(payloads: DataFrame, kind: str | None = None) -> DataFrame:
+    """Each landed response once, of one kind if given; one landed twice is an identical copy.
+
+    Other kinds are dropped first, so their bodies are never shuffled.
+    """
+    if kind is not None:
+        payloads = payloads.where(F.col("kind") == kind)
     return payloads.dropDuplicates(["payload_id"])
 
 
 def select_universe(payloads: DataFrame, tracked: DataFrame) -> DataFrame:
     """Responses of the configured coins, each payload once (bodies kept)."""
     ids = tracked.select(norm_coin_id("coin_id").alias("tracked_id")).distinct()
-    keyed = distinct_payloads(payloads).withColumn("tracked_id", norm_coin_id("coin_id"))
-    return keyed.join(ids, "tracked_id", "left_semi").drop("tracked_id")
+    keyed = payloads.withColumn("tracked_id", norm_coin_id("coin_id"))
+    return distinct_payloads(keyed.join(ids, "tracked_id", "left_semi").drop("tracked_id"))
 
 
 # ---------------------------------------------------------------- validation

@@ -3,18 +3,19 @@
 Responses arrive in any order, possibly twice. Duplicates are dropped by
 ``payload_id`` in Spark's state store. Each micro-batch quarantines malformed
 responses, files well-formed chart values by (run, coin), and parks OHLC
-responses as pending. A pending response is emitted once its chart window has
-closed: a chart fetched more than ``window`` after it counts as missing, and
-the window is considered closed once the event-time watermark (newest fetch
-time seen minus ``lateness``) has passed its end. When the input is exhausted
-the remaining pending responses are flushed. Every write goes to a folder
-named by its batch id, so a replayed batch overwrites its own earlier attempt
-and each candle is emitted exactly once.
+responses as pending. A chart fetched more than ``window`` after a response
+counts as missing. When the input is exhausted, all pending responses are
+aligned with the charts seen so far, in one part that each run replaces. With a
+``lateness``, a response is emitted for good as soon as the newest fetch time
+seen, minus that lateness, has passed the end of its window. Every write of a
+batch goes to a folder named by its id, so a replayed batch overwrites its own
+earlier attempt and each candle is emitted exactly once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pricelake.functions.columns import cut_to_seconds
 from pricelake.operators.staging import valid_candle
 from pricelake.sources import payloads as pl
+from pricelake.sources.schemas import HISTORICAL_PRICES
 from pricelake.sources.tables import read_table
 from pricelake.streaming.batch_log import BatchLog
 from pricelake.streaming.jobs import run_to_end
@@ -39,13 +41,13 @@ class StreamingExtractor:
         tracked: DataFrame,
         table_dir: str,
         window: dt.timedelta = dt.timedelta(hours=1),
-        lateness: dt.timedelta = dt.timedelta(hours=1),
+        lateness: dt.timedelta | None = None,
     ):
         self.spark = spark
         self.tracked_ids = tracked.select(pl.norm_coin_id("coin_id").alias("match_id")).distinct()
         self.log = BatchLog(spark, table_dir)
         self.window_s = int(window.total_seconds())
-        self.lateness_s = int(lateness.total_seconds())
+        self.lateness = lateness
 
     # ---- stored parts, restricted to batches before ``batch_id``
     def _before(self, part: str, batch_id: int) -> DataFrame | None:
@@ -77,25 +79,40 @@ class StreamingExtractor:
             batch_id,
             "pending",
         )
-        self.emit(batch_id, flush=False)
+        if self.lateness is not None:
+            self.emit(batch_id)
 
-    def emit(self, batch_id: int, flush: bool) -> None:
-        """Emit pending OHLC responses whose chart window has closed (all of them on flush)."""
+    def emit(self, batch_id: int) -> None:
+        """Emit pending OHLC responses whose chart window has closed."""
         pending = self._before("pending", batch_id + 1)
         if pending is None:
             return
         emitted = self._before("emitted", batch_id)
         if emitted is not None:
             pending = pending.join(emitted, "payload_id", "left_anti")
-        if not flush:
-            watermark = self._watermark(batch_id)
-            if watermark is None:
-                return
-            pending = pending.where(self._window_end() < F.lit(watermark.isoformat(sep=" ")).cast("timestamp_ntz"))
+        watermark = self._watermark(batch_id)
+        if watermark is None:
+            return
+        pending = pending.where(self._window_end() < F.lit(watermark.isoformat(sep=" ")).cast("timestamp_ntz"))
         self.log.write(pending.select("payload_id"), batch_id, "emitted")
         charts = self._before("charts", batch_id + 1)
         self.log.write(self._candles(pending, charts), batch_id, "candles")
 
+    def emit_rest(self) -> None:
+        """Align what no batch has emitted with all charts seen, replacing the last such part.
+
+        Later runs may bring more charts for these responses, so they stay pending.
+        """
+        pending = self.log.read("pending")
+        if pending is None:
+            return
+        emitted, charts = self.log.read("emitted"), self.log.read("charts")
+        if emitted is not None:
+            pending = pending.join(emitted, "payload_id", "left_anti")
+        if charts is not None:
+            charts = charts.drop("batch_id")
+        self.log.write(self._candles(pending.drop("batch_id"), charts), 0, "rest")
+
     def _watermark(self, batch_id: int) -> dt.datetime | None:
         """Newest fetch time seen up to this batch, minus the allowed lateness (one scalar)."""
         newest = [
@@ -105,7 +122,7 @@ class StreamingExtractor:
             if df is not None
         ]
         newest = [t for t in newest if t is not None]
-        return max(newest) - dt.timedelta(seconds=self.lateness_s) if newest else None
+        return max(newest) - self.lateness if newest else None
 
     def _candles(self, ohlc: DataFrame, charts: DataFrame | None) -> DataFrame:
         exploded = pl.explode_candles(ohlc, ("fetched_at",))
@@ -130,7 +147,9 @@ class StreamingExtractor:
         return kept.select(*CANDLE_COLUMNS[:-1], cut_to_seconds("fetched_at").alias("extracted_at"))
 
     def result(self) -> DataFrame:
-        return self.log.read("candles").drop("batch_id").select(*CANDLE_COLUMNS)
+        parts = [self.log.read(part) for part in ("candles", "rest")]
+        rows = [part.select(*CANDLE_COLUMNS) for part in parts if part is not None]
+        return reduce(DataFrame.union, rows) if rows else self.spark.createDataFrame([], HISTORICAL_PRICES)
 
 
 def stream_extract_prices(
@@ -138,21 +157,18 @@ def stream_extract_prices(
     data_dir: str,
     table_dir: str,
     files_per_trigger: int | None = None,
-    lateness: dt.timedelta = dt.timedelta(hours=1),
+    lateness: dt.timedelta | None = None,
 ) -> DataFrame:
-    """Continuously turn landed OHLC and chart responses into raw candles; flush at the end."""
+    """Continuously turn landed OHLC and chart responses into raw candles.
+
+    By default candles are aligned with their charts when the input ends, so that the order of
+    arrival does not matter. An endless run needs ``lateness``: how much later than newer
+    responses a chart may arrive and still be used.
+    """
     extractor = StreamingExtractor(
         spark, read_table(spark, data_dir, "tracked_coins"), f"{table_dir}/table", lateness=lateness
     )
     responses = stream_table(spark, data_dir, "api_payloads", files_per_trigger).dropDuplicates(["payload_id"])
-    last = {"id": -1}
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        extractor.process(batch, batch_id)
-        last["id"] = batch_id
-
-    run_to_end(responses, sink, f"{table_dir}/checkpoint", output_mode="append")
-    committed = extractor.log.read("pending")
-    final_id = (committed.agg(F.max("batch_id")).first()[0] if committed is not None else -1) or 0
-    extractor.emit(max(final_id, last["id"]) + 1, flush=True)
+    run_to_end(responses, extractor.process, f"{table_dir}/checkpoint", output_mode="append")
+    extractor.emit_rest()
     return extractor.result()

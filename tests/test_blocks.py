@@ -57,8 +57,10 @@ def test_sources_and_sinks_round_trip(spark, sf0001):
 
 def test_log_growth_round_trip(spark, sf0001):
     for r in blocks.log_growth(spark, sf0001).collect():
-        if r["log_growth"] is not None:
-            expected = r["daily_return_pct"] or 0.0
+        expected = r["daily_return_pct"] or 0.0
+        if expected < -100:
+            assert r["log_growth"] is None
+        else:
             assert abs(r["return_again_pct"] - expected) <= 1e-9 * max(1.0, abs(expected))
 
 

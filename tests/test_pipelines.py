@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import os
+import re
 import tempfile
 from collections import Counter
 
@@ -99,8 +100,8 @@ def test_models_produce_one_row_per_coin(spark, sf001):
         if r["alpha"] is not None:
             assert 0 <= r["alpha"] and 0 <= r["beta"] and r["alpha"] + r["beta"] < 1 and r["forecast_volatility"] > 0
     clusters = jobs.coin_risk_clusters(spark, sf001).collect()
-    assert {r["cluster"] for r in clusters} <= set(range(4))
-    assert len({r["coin_id"] for r in clusters}) == len(clusters)
+    assert {r["cluster"] for r in clusters} <= {None, *range(4)}
+    assert len({r["coin_id"] for r in clusters}) == len(clusters) == summary.count()
 
 
 def _exchanges(df) -> int:
@@ -114,7 +115,9 @@ def test_plan_shapes(spark, sf001):
     try:
         dedup = _exchanges(b.stg_prices)
         assert _exchanges(b.int_daily_returns) == dedup + 1
-        assert _exchanges(b.mart_price_volatility) == dedup + 2
+        # Ranks come from counts per date and range, not from all coins of a date in one task.
+        plan = b.mart_price_volatility._jdf.queryExecution().optimizedPlan().toString()
+        assert "rank_date" in plan and not re.search(r"Window .*\], \[date#\d+\], \[", plan)
         coins = _exchanges(b.stg_coins)
         # The summary aggregate and the running product reuse the coin partitioning of the lag.
         assert _exchanges(b.mart_coin_summary) == dedup + 1 + coins

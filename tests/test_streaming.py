@@ -92,13 +92,15 @@ def test_stream_extract_in_arrival_order_with_repeats(spark, source):
     assert _bag(out) == _bag(jobs.extract_historical_prices(spark, source))
 
 
-def test_stream_extract_any_order_with_enough_lateness(spark, source):
-    data = tempfile.mkdtemp(prefix="stream-data-")
-    split_copy(source, data, pieces=4, shuffle=True, repeat_some=True)
-    out = stream_extract.stream_extract_prices(
-        spark, data, tempfile.mkdtemp(), files_per_trigger=1, lateness=dt.timedelta(days=10000)
-    )
-    assert _bag(out) == _bag(jobs.extract_historical_prices(spark, source))
+@pytest.mark.parametrize("lateness", [None, dt.timedelta(days=10000)])
+def test_stream_extract_any_order_and_again_without_news(spark, source, lateness):
+    data, table = tempfile.mkdtemp(prefix="stream-data-"), tempfile.mkdtemp()
+    split_copy(source, data, pieces=4, shuffle=True, repeat_some=True, only_first=2)
+    stream_extract.stream_extract_prices(spark, data, table, files_per_trigger=1, lateness=lateness)
+    split_copy(source, data, pieces=4, shuffle=True, repeat_some=True)  # the remaining files land later
+    for _ in range(2):
+        out = stream_extract.stream_extract_prices(spark, data, table, files_per_trigger=1, lateness=lateness)
+        assert _bag(out) == _bag(jobs.extract_historical_prices(spark, source))
 
 
 def test_stream_logs_compact_without_changing_results(spark, source, monkeypatch):
