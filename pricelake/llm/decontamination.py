@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.sources.workspace import checkpoint_root
+
 SHINGLE = 5
 #: Largest number of benchmark shingles that is sent to every executor (about 100 MB).
 BROADCAST_ROWS = 2_000_000
@@ -38,7 +40,8 @@ def simhash(hashes: Column) -> Column:
         one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
         return bits.bitwiseOR(F.when(vote(bit) > 0, one).otherwise(F.lit(0).cast("long")))
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), add)
+    bits = F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), add)
+    return F.coalesce(bits, F.lit(0).cast("long"))
 
 
 def blocks(fingerprint: Column, radius: int) -> Column:
@@ -98,6 +101,7 @@ def benchmark_matches(
     NULL included, match nothing. Repeated items match each under their own item_id; repeated
     rows of a document give one result. Empty inputs give no rows.
     """
+    checkpoint_root(docs.sparkSession)
     size = F.least(F.size("item_words"), F.lit(SHINGLE))
     items = (
         benchmark.select("item_id", words("text").alias("item_words"))
@@ -105,6 +109,7 @@ def benchmark_matches(
         .select("item_id", F.size("item_words").alias("n_words"), size.alias("size"), "item_words")
         .withColumn("item_shingles", shingles(F.col("item_words"), F.col("size")))
         .drop("item_words")
+        .checkpoint()
     )
     places = items.select("n_words", "size", F.posexplode("item_shingles").alias("offset", "shingle")).distinct()
     if places.count() <= BROADCAST_ROWS:
@@ -119,8 +124,12 @@ def benchmark_matches(
         )
     )
     texts = docs.select(F.col(id_col).alias("id"), words(text_col).alias("words"))
-    found = texts.select("id", "words", F.explode(located).alias("place")).select(
-        "id", "words", "place.shingle", "place.at"
+    # The outer form of explode and inline adds no filter that computes the array again. With the
+    # array in a column of its own, rows that find no item are dropped before any text is copied.
+    found = (
+        texts.withColumn("located", located)
+        .select("id", "words", F.explode_outer("located").alias("place"))
+        .select("id", "words", "place.shingle", "place.at")
     )
     last_start = F.greatest(F.size("words") - F.col("n_words"), F.lit(0))
     start = F.least(F.greatest(F.col("at") - F.col("offset"), F.lit(0)), last_start)
@@ -130,10 +139,10 @@ def benchmark_matches(
         .dropDuplicates(["id", "n_words", "first_word"])
         .withColumn("shingles", shingles(F.col("window"), F.col("size")))
         .withColumn("fingerprint", simhash(F.col("shingles")))
-        .select("id", "n_words", "first_word", "shingles", "fingerprint", F.inline(blocks(F.col("fingerprint"), radius)))
+        .select("id", "n_words", "first_word", "shingles", "fingerprint", F.inline_outer(blocks(F.col("fingerprint"), radius)))
     )
     item_blocks = items.withColumn("item_fingerprint", simhash(F.col("item_shingles"))).select(
-        "item_id", "n_words", "item_shingles", "item_fingerprint", F.inline(blocks(F.col("item_fingerprint"), radius))
+        "item_id", "n_words", "item_shingles", "item_fingerprint", F.inline_outer(blocks(F.col("item_fingerprint"), radius))
     )
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     pairs = (
