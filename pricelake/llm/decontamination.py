@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricelake.sources.workspace import checkpoint_root
 
 SHINGLE = 5
-#: Largest number of benchmark shingles that is sent to every executor (about 100 MB).
+#: Most shingles and fingerprint blocks of a benchmark that are sent to every executor (about 100 MB).
 BROADCAST_ROWS = 2_000_000
 
 
@@ -108,12 +108,17 @@ def benchmark_matches(
         .where(F.size("item_words") > 0)
         .select("item_id", F.size("item_words").alias("n_words"), size.alias("size"), "item_words")
         .withColumn("item_shingles", shingles(F.col("item_words"), F.col("size")))
+        .withColumn("item_fingerprint", simhash(F.col("item_shingles")))
+        .withColumn("item", F.monotonically_increasing_id())
         .drop("item_words")
         .checkpoint()
     )
+    n_sent = items.agg(F.sum(F.size("item_shingles") + radius + 1)).first()[0] or 0
+
+    def sent(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if n_sent <= BROADCAST_ROWS else table
+
     places = items.select("n_words", "size", F.posexplode("item_shingles").alias("offset", "shingle")).distinct()
-    if places.count() <= BROADCAST_ROWS:
-        places = F.broadcast(places)
     sizes = sorted(row["size"] for row in items.select("size").distinct().collect()) or [SHINGLE]
 
     tokens = F.col("words")
@@ -134,22 +139,23 @@ def benchmark_matches(
     last_start = F.greatest(F.size("words") - F.col("n_words"), F.lit(0))
     start = F.least(F.greatest(F.col("at") - F.col("offset"), F.lit(0)), last_start)
     windows = (
-        found.join(places, "shingle")
+        found.join(sent(places), "shingle")
         .select("id", "n_words", "size", start.alias("first_word"), F.slice("words", start + 1, F.col("n_words")).alias("window"))
-        .dropDuplicates(["id", "n_words", "first_word"])
+        .distinct()
         .withColumn("shingles", shingles(F.col("window"), F.col("size")))
         .withColumn("fingerprint", simhash(F.col("shingles")))
         .select("id", "n_words", "first_word", "shingles", "fingerprint", F.inline_outer(blocks(F.col("fingerprint"), radius)))
     )
-    item_blocks = items.withColumn("item_fingerprint", simhash(F.col("item_shingles"))).select(
-        "item_id", "n_words", "item_shingles", "item_fingerprint", F.inline_outer(blocks(F.col("item_fingerprint"), radius))
-    )
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
+    item_blocks = items.select("item", "n_words", "item_fingerprint", F.inline_outer(blocks(F.col("item_fingerprint"), radius)))
+    difference = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
+    # A pair may agree in several blocks; it is taken where it does so first.
+    agreeing = F.filter(blocks(difference, radius), lambda block: block["bits"] == 0)
+    first_block = F.get(agreeing, F.lit(0))["block"]
     pairs = (
-        windows.join(item_blocks, ["n_words", "block", "bits"])
-        .withColumn("distance", distance)
-        .where(F.col("distance") <= radius)
-        .dropDuplicates(["id", "item_id", "first_word"])
+        windows.join(sent(item_blocks), ["n_words", "block", "bits"])
+        .withColumn("distance", F.bit_count(difference))
+        .where((F.col("distance") <= radius) & (F.col("block") == first_block))
+        .join(sent(items.select("item", "item_id", "item_shingles")), "item")
         .withColumn("similarity", weighted_similarity(F.col("shingles"), F.col("item_shingles")))
         .where(F.col("similarity") >= similarity)
     )
