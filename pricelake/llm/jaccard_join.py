@@ -123,7 +123,10 @@ def signature_runs(sets: dict[int, np.ndarray], deal: Partitioning, groups: int)
 
 
 def shared_parts(runs: pd.DataFrame) -> pd.DataFrame:
-    """(part, node) for every signature of a group that belongs to more than one set."""
+    """(part, node) for every signature of a group that belongs to more than one set.
+
+    Near copies share many parts. Parts with the same nodes say the same, so one of them stays.
+    """
     signatures, nodes = [], []
     for run in runs.itertuples():
         found = np.frombuffer(run.signatures, np.uint32)
@@ -137,6 +140,11 @@ def shared_parts(runs: pd.DataFrame) -> pd.DataFrame:
     shared = same | np.append(same[1:], False)
     found = pd.DataFrame({"part": signatures[shared].astype(np.int64), "node": nodes[shared]}).drop_duplicates()
     found = found[found.duplicated("part", keep=False)]
+    if len(found):
+        starts = np.flatnonzero(np.diff(found["part"], prepend=-1))
+        together = np.add.reduceat(mixed(found["node"].to_numpy().view(np.uint64)), starts)
+        _, kept = np.unique(together, return_index=True)
+        found = found[found["part"].isin(found["part"].to_numpy()[starts[kept]])]
     return found.assign(part=found["part"] + (int(runs["place"].iloc[0]) << 32))
 
 
