@@ -34,7 +34,7 @@ class Transducer(dict):
     path found is the lightest one.
     """
 
-    def __init__(self, model_file: bytes, limit: int = 1_000_000):
+    def __init__(self, model_file: bytes, limit: int = 300_000):
         super().__init__()
         model = pb.ModelProto()
         model.ParseFromString(model_file)
