@@ -119,8 +119,8 @@ def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     NULL and empty texts are scored as empty texts; equal texts score equal.
     """
-
     ship_package(docs.sparkSession)
+
     @F.pandas_udf("double")
     def score(text: pd.Series) -> pd.Series:
         return pd.Series(model.probability(text))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,13 +21,17 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_label: in
     ``docs`` has doc_id and text, ``labels`` has doc_id and the label column. Rows are
     taken in the order of a hash of their id, so the choice is the same in every run and
     does not depend on the order of the input. NULL labels are left out, NULL texts count
-    as empty. Only ids travel until the choice is made; the chosen ids are few enough to
-    be broadcast, whatever the size of the corpus.
+    as empty. Labels are counted first, so that only ids with hashes low enough to be chosen,
+    about four times as many as are wanted, travel to be ranked. The chosen ids are few
+    enough to be broadcast, whatever the size of the corpus.
     """
+    ids = labels.select("doc_id", F.col(label).alias("label")).where("label IS NOT NULL AND doc_id IS NOT NULL")
+    counts = ids.groupBy("label").count().collect()
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    low = [(F.col("label") == r["label"]) & (place <= 4 * per_label / r["count"]) for r in counts]
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
-        labels.select("doc_id", F.col(label).alias("label"))
-        .where(F.col("label").isNotNull() & F.col("doc_id").isNotNull())
+        ids.where(reduce(or_, low, F.lit(False)))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= per_label)
         .select("doc_id", "label")
