@@ -1,6 +1,9 @@
 """Building-block jobs agree with the composite results they are part of."""
 
+import re
 from collections import Counter
+from datetime import datetime, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
@@ -67,3 +70,38 @@ def test_log_growth_round_trip(spark, sf0001):
 def test_ingest_counts_total_the_runs(spark, sf001):
     runs = jobs.extraction_counts(spark, sf001).agg(F.sum("saved")).first()[0]
     assert blocks.ingest_counts(spark, sf001).first()["saved"] == runs
+
+
+def test_text_blocks_by_value(spark, sf0001):
+    for r in blocks.lower_id(spark, sf0001).collect():
+        assert r["lower_id"] == (r["coin_id"] and r["coin_id"].lower())
+    for r in blocks.upper_symbol(spark, sf0001).collect():
+        assert r["upper_symbol"] == (r["symbol"] and r["symbol"].upper())
+    for r in blocks.title_name(spark, sf0001).collect():
+        words = (r["name"] or "").split(" ")
+        assert (r["title_name"] or "") == " ".join(w[:1].upper() + w[1:].lower() for w in words)
+    for r in blocks.strip_html(spark, sf0001).collect():
+        assert r["stripped"] == (r["description"] and re.sub("<[^>]+>", "", r["description"]))
+
+
+def test_number_and_time_blocks_by_value(spark, sf0001):
+    for r in blocks.safe_divide(spark, sf0001).join(jobs.stg_prices(spark, sf0001), ["coin_id", "date", "open_usd"]).collect():
+        expected = (r["high_usd"] - r["low_usd"]) / r["open_usd"] if r["open_usd"] else None
+        assert r["range_over_open"] == expected
+    for r in blocks.round_metric(spark, sf0001).collect():
+        for n in (6, 4, 2, 0):
+            step = Decimal(1).scaleb(-n)
+            assert r[f"close_{n}dp"] == float(Decimal(repr(r["close_usd"])).quantize(step, ROUND_HALF_UP))
+    for r in blocks.epoch_ms_to_date(spark, sf0001).collect():
+        assert r["date"] == (datetime(1970, 1, 1) + timedelta(milliseconds=r["ts_ms"])).date()
+    for r in blocks.stamp_extracted_at(spark, sf0001).collect():
+        assert r["extracted_at"] == (r["fetched_at"] and r["fetched_at"].replace(microsecond=0))
+
+
+def test_previous_rows_by_value(spark, sf0001):
+    for block, value in [(blocks.lag_close, "close_usd"), (blocks.lag_volume, "volume_usd")]:
+        rows = sorted(block(spark, sf0001).collect(), key=lambda r: (r["coin_id"], r["date"]))
+        previous = next(name for name in rows[0].asDict() if name.startswith("prev"))
+        for before, row in zip([None, *rows], rows):
+            same_coin = before is not None and before["coin_id"] == row["coin_id"]
+            assert row[previous] == (before[value] if same_coin else None)
