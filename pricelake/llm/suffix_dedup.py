@@ -53,12 +53,13 @@ def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     return names[starts], starts, counts, content, np.array(twice, bool)
 
 
-def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """All suffixes in the order of their first ``depth`` bytes or more.
+def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """All suffixes in the order of their first ``depth`` bytes, eight at least.
 
-    Suffixes are sorted by eight bytes; then those still tied are refined by the rank of the
-    suffix that follows, which doubles the depth each time. Also returns the ranks before the
-    last doubling, and how many bytes suffixes of one such rank have in common.
+    Suffixes are sorted by eight bytes; then those still tied are refined by the rank of a
+    suffix that follows. That doubles the bytes compared each time; the last time the two
+    parts overlap, so that exactly ``depth`` bytes count. Also returns for each suffix in order
+    whether it differs from the one before in these bytes.
     """
     n = len(data)
     padded = np.append(data, np.zeros(8, np.uint8)).astype(np.uint64)
@@ -77,10 +78,9 @@ def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray,
         places = np.flatnonzero(tied)
         if not len(places):
             break
-        if 2 * reach >= depth:
-            return last_doubling(order, rank, places, reach), rank, reach
+        step = min(reach, depth - reach)
         suffixes = order[places]
-        following = rank[np.minimum(suffixes + reach, n)]
+        following = rank[np.minimum(suffixes + step, n)]
         again = np.lexsort((following, rank[suffixes]))
         suffixes, following = suffixes[again], following[again]
         group = rank[suffixes]
@@ -88,53 +88,16 @@ def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray,
         new = np.append(True, (group[1:] != group[:-1]) | (following[1:] != following[:-1]))
         first[places] = new
         rank[suffixes] = np.maximum.accumulate(np.where(new, places, 0)) + 1
-        reach *= 2
-    return order, rank, reach
-
-
-def last_doubling(
-    order: np.ndarray, rank: np.ndarray, places: np.ndarray, reach: int
-) -> np.ndarray:
-    """The order refined once more, without new ranks."""
-    suffixes = order[places]
-    following = rank[np.minimum(suffixes + reach, len(order))]
-    order = order.copy()
-    order[places] = suffixes[np.lexsort((following, rank[suffixes]))]
-    return order
-
-
-def common_prefixes(
-    data: bytes, order: np.ndarray, rank: np.ndarray, reach: int, limit: int
-) -> np.ndarray:
-    """For each suffix in order, how much it has in common with the one before, up to ``limit``.
-
-    Going through the text from left to right, the common part shrinks by one byte at most.
-    Neighbours of equal rank have ``reach`` bytes in common; all others count as 0, since no
-    common part below that matters.
-    """
-    n, common, last = len(data), 0, -2
-    close = np.flatnonzero(rank[order[1:]] == rank[order[:-1]])
-    suffixes, others = order[close + 1], order[close]
-    by_place = np.argsort(suffixes)
-    found = np.zeros(n, np.int64)
-    lengths = []
-    for at, other in zip(suffixes[by_place].tolist(), others[by_place].tolist(), strict=True):
-        common = max(common - 1, reach) if at == last + 1 else reach
-        most = min(limit, n - at, n - other)
-        while common < most and data[at + common] == data[other + common]:
-            common += 1
-        lengths.append(common)
-        last = at
-    found[close[by_place] + 1] = lengths
-    return found
+        reach += step
+    return order, first
 
 
 def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
     """For each text, where strings of ``length`` bytes start that also start elsewhere in them."""
     data = b"".join(texts)
     ends = np.cumsum([len(text) for text in texts])
-    order, rank, reach = suffix_array(np.frombuffer(data, np.uint8), length)
-    group = np.cumsum(common_prefixes(data, order, rank, reach, length) < length)
+    order, first = suffix_array(np.frombuffer(data, np.uint8), length)
+    group = np.cumsum(first)
     owner = np.searchsorted(ends, order, "right")
     whole = order + length <= ends[owner]
     order, group = order[whole], group[whole]
@@ -142,7 +105,7 @@ def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
     starts = np.sort(order[counts[group] > 1])
     cuts = np.searchsorted(starts, ends)
     begin = np.append(0, ends[:-1])
-    return [part - first for part, first in zip(np.split(starts, cuts[:-1]), begin, strict=True)]
+    return [part - start for part, start in zip(np.split(starts, cuts[:-1]), begin, strict=True)]
 
 
 def covered(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
