@@ -77,6 +77,18 @@ def weighted_similarity(left: Column, right: Column) -> Column:
     return total(F.least) / total(F.greatest)
 
 
+def dense_starts(at: Column, last_start: Column, width: Column, least: Column) -> Column:
+    """Starts from 0 to ``last_start`` of windows of ``width`` places that hold ``least`` of the sorted places ``at``."""
+
+    def around(number: Column) -> Column:
+        low = F.greatest(F.get(at, number + least - 1) - width + 1, F.lit(0))
+        high = F.least(F.get(at, number), last_start)
+        return F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<int>"))
+
+    runs = F.transform(F.sequence(F.lit(0), F.size(at) - least), around)
+    return F.when(F.size(at) >= least, F.array_distinct(F.flatten(runs))).otherwise(F.array().cast("array<int>"))
+
+
 def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -91,11 +103,12 @@ def benchmark_matches(
     the best window: ``id_col``, item_id, first_word (from 0), n_words, distance (differing
     fingerprint bits) and similarity (weighted Jaccard of five-word shingles).
 
-    A window is as long as an item. Only windows that hold a shingle of an item of their
-    size at the place where the item has it are fingerprinted; a window without any shared
-    shingle has similarity 0, so none that could match is left out. Window and item are
-    compared when their fingerprints agree in one of ``radius + 1`` blocks and differ in at
-    most ``radius`` bits, and count as a match when their shingles reach ``similarity``.
+    A window is as long as an item, or the whole document if that is shorter. To reach
+    ``similarity``, most of its shingles must be in the item, in whatever order; so all windows
+    with that many shingles from items of their size are fingerprinted, and no others. Window
+    and item are compared when their fingerprints agree in one of ``radius + 1`` blocks and
+    differ in at most ``radius`` bits, and count as a match when their shingles reach
+    ``similarity``.
 
     Items of fewer than five words are one shingle. Items and documents without a word,
     NULL included, match nothing. Repeated items match each under their own item_id; repeated
@@ -118,7 +131,7 @@ def benchmark_matches(
     def sent(table: DataFrame) -> DataFrame:
         return F.broadcast(table) if n_sent <= BROADCAST_ROWS else table
 
-    places = items.select("n_words", "size", F.posexplode("item_shingles").alias("offset", "shingle")).distinct()
+    places = items.select("n_words", "size", F.explode("item_shingles").alias("shingle")).distinct()
     sizes = sorted(row["size"] for row in items.select("size").distinct().collect()) or [SHINGLE]
 
     tokens = F.col("words")
@@ -128,21 +141,41 @@ def benchmark_matches(
             for n in sizes
         )
     )
-    texts = docs.select(F.col(id_col).alias("id"), words(text_col).alias("words"))
-    # The outer form of explode and inline adds no filter that computes the array again. With the
-    # array in a column of its own, rows that find no item are dropped before any text is copied.
+    # Ids may be NULL or repeated, so a text is known by its id and a hash of its content.
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("content"), F.col(text_col).alias("text"))
+    # The outer form of explode and inline adds no filter that computes the array again.
     found = (
-        texts.withColumn("located", located)
-        .select("id", "words", F.explode_outer("located").alias("place"))
-        .select("id", "words", "place.shingle", "place.at")
+        texts.select("id", "content", words("text").alias("words"))
+        .withColumn("located", located)
+        .select("id", "content", F.size("words").alias("doc_words"), F.explode_outer("located").alias("place"))
+        .select("id", "content", "doc_words", "place.shingle", "place.at")
     )
-    last_start = F.greatest(F.size("words") - F.col("n_words"), F.lit(0))
-    start = F.least(F.greatest(F.col("at") - F.col("offset"), F.lit(0)), last_start)
-    windows = (
+    window_words = F.least("doc_words", "n_words")
+    width = window_words - F.col("size") + 1
+    both = width + F.col("n_words") - F.col("size") + 1
+    # The small allowance keeps rounding from asking for one more.
+    least = F.greatest(F.ceil(both * (similarity / (1 + similarity)) - 1e-6).cast("int"), F.lit(1))
+    dense = (
         found.join(sent(places), "shingle")
-        .select("id", "n_words", "size", start.alias("first_word"), F.slice("words", start + 1, F.col("n_words")).alias("window"))
-        .distinct()
-        .withColumn("shingles", shingles(F.col("window"), F.col("size")))
+        .groupBy("id", "content", "doc_words", "n_words", "size")
+        .agg(F.sort_array(F.collect_set("at")).alias("at"))
+        .withColumn("least", least)
+        .where(F.size("at") >= F.col("least"))
+        .withColumn("starts", dense_starts(F.col("at"), F.col("doc_words") - window_words, width, F.col("least")))
+        .select(F.col("id").alias("dense_id"), F.col("content").alias("dense_content"), "n_words", "size", width.alias("width"), "starts")
+        .checkpoint()
+        .where(F.size("starts") > 0)
+    )
+    n_dense = dense.agg(F.sum(F.size("starts"))).first()[0] or 0
+    same_text = F.col("id").eqNullSafe(F.col("dense_id")) & (F.col("content") == F.col("dense_content"))
+    cut = F.transform(
+        "starts", lambda start: F.struct(start.alias("first_word"), F.slice("hashes", start + 1, F.col("width")).alias("shingles"))
+    )
+    windows = (
+        texts.join(F.broadcast(dense) if n_dense <= BROADCAST_ROWS else dense, same_text)
+        .select("id", "n_words", "size", "width", "starts", words("text").alias("words"))
+        .withColumn("hashes", shingles(tokens, F.col("size")))
+        .select("id", "n_words", F.inline_outer(cut))
         .withColumn("fingerprint", simhash(F.col("shingles")))
         .select("id", "n_words", "first_word", "shingles", "fingerprint", F.inline_outer(blocks(F.col("fingerprint"), radius)))
     )
