@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm import decontamination, exact_dedup, jaccard_join, quality, sentencepiece_fst
@@ -15,13 +15,32 @@ from pricelake.sources.workspace import checkpoint_root, fresh_dir
 BROADCAST_ROWS = 2_000_000
 
 
+def row_key() -> Column:
+    """What decisions about a row refer to, since doc_id may be NULL or repeated.
+
+    It follows from the row alone, so it is the same whenever the row is read again, and only
+    rows equal in id and text share it. In ascending order, rows without an id come last.
+    """
+    missing = F.when(F.col("doc_id").isNull(), 1).otherwise(0)
+    return F.struct(missing.alias("missing"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("content"))
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """Key and text of each row."""
+    return docs.select(row_key().alias("key"), "text")
+
+
+def stored_keys(keys: DataFrame) -> DataFrame:
+    """The distinct keys, sent to every executor if they are few, which spares the texts a shuffle."""
+    checkpoint_root(keys.sparkSession)
+    keys = keys.select("key").distinct().checkpoint()
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose doc_id is in ``dropped``; few ids spare the texts a shuffle."""
-    checkpoint_root(docs.sparkSession)
-    ids = dropped.select("doc_id").distinct().checkpoint()
-    if ids.count() <= BROADCAST_ROWS:
-        ids = F.broadcast(ids)
-    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` less the rows whose key is in ``dropped``."""
+    keys = stored_keys(dropped)
+    return docs.join(keys, row_key() == keys["key"], "left_anti")
 
 
 def good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,17 +52,25 @@ def good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first of each group of documents that are equal up to white space."""
-    return without(docs, exact_dedup.exact_duplicates(docs).where("doc_id != keep_id"))
+    checkpoint_root(spark)
+    groups = exact_dedup.exact_duplicates(keyed(docs), "key").where("group_size > 1").select("key", "keep_id").checkpoint()
+    # Rows that are equal in id and text share a key, so one of them is picked by itself.
+    again = stored_keys(groups.where("key = keep_id").groupBy("key").count().where("count > 1"))
+    copies = docs.join(again, row_key() == again["key"], "left_semi")
+    picked = copies.groupBy(row_key().alias("key")).agg(F.first(F.struct(*docs.columns)).alias("document"))
+    others = without(docs, groups.where("key != keep_id").select("key").union(again))
+    return others.union(picked.select("document.*"))
 
 
 def one_of_each_kind(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first of each group of documents linked by near equality."""
-    return without(docs, jaccard_join.near_duplicates(docs).where("doc_id != component_id"))
+    return without(docs, jaccard_join.near_duplicates(keyed(docs), "key").where("key != component_id"))
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a near copy of a benchmark item."""
-    return without(docs, decontamination.benchmark_matches(docs, read_table(spark, data_dir, "benchmark")))
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return without(docs, decontamination.benchmark_matches(keyed(docs), benchmark, "key"))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

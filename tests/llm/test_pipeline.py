@@ -15,3 +15,19 @@ def test_stages_keep_columns_and_only_drop_rows(spark, odd_dir):
         docs = kept
     encoded = last(spark, docs, odd_dir)
     assert encoded.count() == docs.count() > 500
+
+
+def test_repeated_and_missing_ids(spark, tmp_path):
+    def text(name):
+        return " ".join(f"{name}{i * i}" for i in range(80))
+
+    item = text("item")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, text("a")), (1, text("a")), (1, text("b")), (None, text("a")), (None, text("a").replace(" ", "  "))]
+    rows += [(None, text("c")), (None, text("c")), (None, text("c") + " end"), (None, text("d") + " end"), (2, text("d"))]
+    rows += [(3, text("e")), (3, f"{text('f')} {item}"), (None, f"{text('g')} {item}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3).checkpoint()
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
+    found = sorted((r["text"][0], r["doc_id"]) for r in docs.collect())
+    assert found == [("a", 1), ("b", 1), ("c", None), ("d", 2), ("e", 3)]
