@@ -16,6 +16,9 @@ from pricelake.llm.workers import ship_package
 
 WORD = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
+#: Characters added to the size of each labelled text in the cost of a phrase, so that phrases
+#: of a language known by a few words are not nearly free.
+UNSEEN = 500
 
 
 def suffix_automaton(text: str) -> list[dict[str, int]]:
@@ -73,17 +76,18 @@ class PhraseCounts(dict):
 
 
 class LanguageModel:
-    """One automaton per language, over labelled texts of about equal size."""
+    """One automaton per language, over labelled texts of any size."""
 
     def __init__(self, texts: tuple[tuple[str, str], ...]):
         self.languages = [language for language, _ in texts]
         self.phrases = PhraseCounts([text for _, text in texts])
-        self.bits = [log2(len(text) + 2) for _, text in texts]
+        self.bits = [log2(len(text) + UNSEEN) for _, text in texts]
 
     def predict(self, text: str) -> tuple[str, float]:
         """The language that needs the fewest bits of phrases, and its lead over the next.
 
-        Each phrase costs the logarithm of the size of the text that it points into. The
+        Each phrase costs the logarithm of the size of the text that it points into. So a
+        language of which more is known needs fewer phrases, but pays more for each. The
         score is the square root of 1 - best / second best, 1 when there is only one
         language. Equal costs go to the language that comes first by name.
         """
@@ -117,18 +121,16 @@ def learn_languages(
 ) -> tuple[tuple[str, str], ...]:
     """(language, labelled text) from at most ``sample`` documents of each language.
 
-    Distinct words are enough, since no phrase reaches over a word's end. All languages get
-    as many characters as the smallest has, ``chars`` at most, so that none spells texts with
-    fewer phrases just because more of it is known. Languages without a word are left out.
+    Distinct words are enough, since no phrase reaches over a word's end. Each language keeps
+    up to ``chars`` characters, however little there is of others; the cost of a phrase makes
+    up for the difference. Languages without a word are left out.
     """
     rows = labelled_texts(docs, docs, lang_col, sample).collect()
     texts: dict[str, list[str]] = {}
     for row in rows:
         texts.setdefault(row["label"], []).append(row["text"])
     known = {language: distinct_words(found, chars) for language, found in sorted(texts.items())}
-    known = {language: text for language, text in known.items() if text.strip()}
-    least = max(2_000, min(map(len, known.values()), default=0))
-    return tuple((language, distinct_words([text], least)) for language, text in known.items())
+    return tuple((language, text) for language, text in known.items() if text.strip())
 
 
 def identify_language(docs: DataFrame, labelled: tuple[tuple[str, str], ...]) -> DataFrame:
