@@ -87,9 +87,11 @@ def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(
     spark: SparkSession, data_dir: str, model_file: str = "piece_bpe_32k.model"
 ) -> DataFrame:
-    """Token ids of every whole document."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return sentencepiece_fst.encode_texts(docs, tokenizer_file(model_file)).select("doc_id", "token_ids")
+    """Token ids of every whole document, and whether decoding them gives its text back."""
+    docs, model = read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_file(model_file)
+    decoded = sentencepiece_fst.decode_ids(sentencepiece_fst.encode_texts(docs, model), model)
+    restored = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return decoded.select("doc_id", "token_ids", restored.alias("restored"))
 
 
 def document_token_counts(

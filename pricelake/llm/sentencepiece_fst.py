@@ -48,8 +48,9 @@ class Transducer(dict):
         self.scores = {p.piece: p.score for p in model.pieces if p.type == NORMAL}
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == BYTE}
         self.unknown = model.trainer_spec.unk_id
-        self.pieces = [p.piece for p in model.pieces]
-        self.kinds = [p.type for p in model.pieces]
+        self.spelled = [p.piece.encode() if p.type == NORMAL else b"" for p in model.pieces]
+        for byte, i in self.bytes.items():
+            self.spelled[i] = bytes([byte])
         self.reach: dict[str, int] = {}  # longest piece by its first three characters
         self.shorter: dict[str, str] = {}  # longest piece that a piece starts with
         for piece in self.ids:
@@ -142,14 +143,7 @@ class Transducer(dict):
         return b"".join(map(self.__getitem__, self.split(self.prefix + text.replace(" ", SPACE))))
 
     def decode(self, ids: Iterable[int]) -> str:
-        out = bytearray()
-        for i in ids:
-            kind = self.kinds[i]
-            if kind == BYTE:
-                out.append(int(self.pieces[i][3:5], 16))
-            elif kind == NORMAL:
-                out += self.pieces[i].encode()
-        text = out.decode("utf-8", "replace")
+        text = b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace")
         return text.removeprefix(self.prefix).replace(SPACE, " ")
 
 
@@ -192,7 +186,9 @@ def decode_ids(rows: DataFrame, model_file: bytes, ids_col: str = "token_ids") -
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = transducer(model.value)
         for batch in batches:
-            texts = [None if ids is None else decoder.decode(ids) for ids in batch.to_pylist()]
+            ids, ends = batch.values.to_numpy(zero_copy_only=False), batch.offsets.to_pylist()
+            rows = zip(batch.is_valid().to_pylist(), ends, ends[1:])
+            texts = [decoder.decode(ids[start:end].tolist()) if valid else None for valid, start, end in rows]
             yield pa.array(texts, pa.string())
 
     return rows.withColumn("decoded", decode(ids_col))
