@@ -37,6 +37,8 @@ from pricelake.streaming.batch_log import BATCH, BatchLog
 
 LOAD_DATE = "load_date"
 EPOCH = dt.date(1970, 1, 1)
+#: About how many coins' histories of one batch a single task writes.
+COINS_PER_TASK = 1_000
 
 
 def batch_id(day: dt.date) -> int:
@@ -139,8 +141,10 @@ class IncrementalDailyReturns:
 
     def apply_group(self, days: list[dt.date]) -> None:
         rows = self._group_rows(days[0], days[-1])
+        coins = self.prices.agg(F.approx_count_distinct("coin_id")).first()[0]
+        part = F.pmod(F.xxhash64("coin_id"), F.lit(1 + coins // COINS_PER_TASK))
         (
-            rows.repartition(BATCH)
+            rows.repartition(BATCH, part)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH)

@@ -9,7 +9,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from pricelake.plans import jobs
+from pricelake.plans import incremental, jobs
 from pricelake.plans.build import Build
 from pricelake.plans.incremental import IncrementalDailyReturns
 from pricelake.sources import csv_io
@@ -171,3 +171,16 @@ def test_full_refresh_publishes_views_and_quarantine(spark, sf0001):
         assert _bag(spark.table(name)) == _bag(getattr(jobs, name)(spark, sf0001)), name
     stored = spark.read.parquet(os.path.join(out, "rejected_candles"))
     assert _bag(stored) == _bag(jobs.rejected_candles(spark, sf0001))
+
+
+def test_rows_of_one_batch_are_written_by_several_tasks(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "COINS_PER_TASK", 1)
+    raw = RawTables(spark, sf0001)
+    refresher = IncrementalDailyReturns(spark, raw.historical_prices, raw.coin_metadata, str(tmp_path), batches_per_job=400)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        refresher.apply_group(incremental.load_dates(refresher.prices)[:40])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        refresher.close()
+    assert max(len(list(folder.glob("*.parquet"))) for folder in tmp_path.glob("mart/rows/*=*")) > 1
