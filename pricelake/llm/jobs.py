@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm import (
+    alignment,
     decontamination,
     exact_dedup,
     jaccard_join,
     language,
     licenses,
+    packing,
     quality,
     sentencepiece_fst,
     suffix_dedup,
@@ -133,3 +135,40 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def packed_documents(spark: SparkSession, data_dir: str, vocabulary: str = "word_bpe_49k.json") -> DataFrame:
+    """Where every piece of every document stands in training sequences of 2048 tokens."""
+    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(vocabulary).decode())
+    return pieces.select(
+        "doc_id",
+        "piece",
+        "start",
+        (F.octet_length("token_ids") / packing.ID_BYTES).cast("long").alias("length"),
+        F.crc32("token_ids").alias("ids_crc32"),
+        "sequence_id",
+        "offset",
+    )
+
+
+def aligned_tokenizers(
+    spark: SparkSession,
+    data_dir: str,
+    vocabulary: str = "byte_bpe_50k.json",
+    model_file: str = "piece_bpe_32k.model",
+) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common their pairings are."""
+    docs = read_table(spark, data_dir, "documents")
+    aligned = alignment.align_tokens(docs, tokenizer_file(vocabulary).decode(), tokenizer_file(model_file))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    weighed = alignment.weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return weighed.select(
+        "doc_id",
+        F.col("n_left").alias("n_a"),
+        F.col("n_right").alias("n_b"),
+        "n_groups",
+        "n_links",
+        "n_best",
+        "count_sum",
+        "groups_sha256",
+    )

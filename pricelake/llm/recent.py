@@ -1,0 +1,31 @@
+"""A bounded cache that keeps what was used of late."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Hashable
+from typing import Any
+
+
+class RecentValues(dict):
+    """Values by key, computed on first use.
+
+    When ``limit`` keys are held they become the older generation, whose values move back on
+    their next use and are dropped otherwise. Keys of over ``longest`` characters are computed
+    each time, so the memory is bounded in bytes and not only in entries.
+    """
+
+    def __init__(self, compute: Callable[[str], Any], limit: int, longest: int = 64):
+        super().__init__()
+        self.compute, self.limit, self.longest = compute, limit, longest
+        self.older: dict[Hashable, Any] = {}
+
+    def __missing__(self, key: str) -> Any:
+        value = self.older.pop(key, None)
+        if value is None:
+            value = self.compute(key)
+        if len(key) <= self.longest:
+            if len(self) >= self.limit:
+                self.older = dict(self)
+                self.clear()
+            self[key] = value
+        return value
