@@ -5,137 +5,182 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate
-from typing import NamedTuple
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from pricelake.llm.recent import RecentValues
+from pricelake.llm.parts import Parts, RecentValues, slices
 from pricelake.llm.workers import ship_package
 from pricelake.sources.workspace import fresh_dir
 
-#: White space before a space: the two tokenizers may then join what a space would else part.
-LOOSE_SPACE = re.compile(r"\s ")
-#: Rows that leave a task in one batch, and links that a task counts at once.
-BATCH_ROWS, COUNT_LINKS = 500, 2_000_000
+#: Texts in which a space does not simply part two words: there the tokenizers may join what it parts.
+ODD_SPACE = r"[\s\x{B}\x{1C}-\x{1F}\x{85}\p{Z}] |^ | $|^$"
+#: Links that a task counts at once.
+COUNT_LINKS = 2_000_000
 #: Most id pairs whose counts are sent to every executor (about 70 MB).
 BROADCAST_PAIRS = 4_000_000
 
 
-class Aligned(NamedTuple):
-    """Numbers of tokens and groups of a unit, its groups as text, and its links as packed id pairs."""
+#: Units that are tokenized together.
+JOINED_UNITS = 1000
 
-    left: int
-    right: int
-    n_groups: int
-    groups: str
-    links: bytes
+
+class Side:
+    """What the tokens of one tokenizer spell."""
+
+    def __init__(self, spelled: list[bytes]):
+        self.spelled, self.lengths = spelled, np.array([len(token) for token in spelled])
+
+    def tokens(
+        self, data: bytes, stops: np.ndarray, ids: list[int], spans: list[tuple[int, int]], shift: int
+    ) -> list[bytes] | None:
+        """For joined texts that end at the bytes ``stops``, the tokens of each; None if they do not spell ``data``.
+
+        A token is packed as a 64-bit integer of its id and the number of bytes it covers. Spans
+        count characters, ``shift`` of them left out. A token ends inside a character if its span is
+        empty or the next one starts in the same character; then the bytes of the tokens up to
+        there say where.
+        """
+        if data != b"".join([self.spelled[i] for i in ids]):
+            return None
+        first, last = np.fromiter(chain.from_iterable(spans), np.int64, 2 * len(spans)).reshape(-1, 2).T + shift
+        inside = (first == last) | np.append(first[1:] < last[:-1], False)
+        byte_at = np.append(np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80), len(data))
+        ids = np.array(ids, np.int64)
+        ends = np.where(inside, np.cumsum(self.lengths[ids]), byte_at[last])
+        packed = (ids << 32 | np.diff(ends, prepend=0)).tobytes()
+        cuts = [0, *(8 * np.searchsorted(ends, stops, "right")).tolist()]
+        return [packed[start:stop] for start, stop in zip(cuts, cuts[1:])]
 
 
 class Aligner:
     """Aligns a byte-level tokenizer (left) with a SentencePiece model (right).
 
-    Both tokenizers part a text before a space that follows other than white space, so a text is
-    aligned unit by unit, and frequent units only once.
+    Both tokenizers part a text before a space that follows other than white space, so texts are
+    cut there into units, and frequent units are tokenized once.
     """
 
-    def __init__(self, tokenizer_json: str, model_file: bytes, limit: int = 200_000):
+    def __init__(self, tokenizer_json: str, model_file: bytes, limit: int = 300_000):
         self.left = Tokenizer.from_str(tokenizer_json)
         self.left.encode_special_tokens = True  # their strings in a text are plain text
         self.right = SentencePieceProcessor(model_proto=model_file)
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         letters = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-        self.left_bytes = {
-            i: bytes(map(letters.__getitem__, token)) if letters.keys() >= set(token) else token.encode()
-            for token, i in self.left.get_vocab().items()
-        }
+        left = [self.left.id_to_token(i) or "" for i in range(self.left.get_vocab_size())]
+        self.left_side = Side([
+            bytes(map(letters.__getitem__, token)) if letters.keys() >= set(token) else token.encode() for token in left
+        ])
         pieces = [self.right.id_to_piece(i) for i in range(self.right.vocab_size())]
-        self.right_bytes = [
+        self.right_side = Side([
             bytes([int(piece[3:5], 16)]) if self.right.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(pieces)
-        ]
+        ])
+        self.known = RecentValues(self.tokenize, limit)
         self.by_unit = not any(re.search("[^▁]▁", piece) for piece in pieces)
-        self.known = RecentValues(self.align_unit, limit)
+        self.written = pa.array(
+            [f"{i}{mark}" for i in range(len(left)) for mark in ",|"]
+            + [f"{i}{mark}" for i in range(len(pieces)) for mark in ",;"]
+        )
 
-    def left_tokens(self, unit: str) -> tuple[list[int], list[int]]:
-        """Ids and the byte at which each token ends.
+    def tokenize(self, units: list[str]) -> list[tuple[bytes, bytes] | None]:
+        """The tokens of both sides for each unit; None if they do not spell it.
 
-        Offsets count characters. Where the next token starts in the same character, the token
-        ends inside it, and the length of its bytes says where.
-        """
-        found = self.left.encode(unit, add_special_tokens=False)
-        ids, spans = found.ids, found.offsets
-        if unit.isascii():
-            return ids, [end for _, end in spans]
-        byte_at = [0, *accumulate(len(letter.encode()) for letter in unit)]
-        ends, at = [], 0
-        for i, (token, (_, end)) in enumerate(zip(ids, spans, strict=True)):
-            inside = i + 1 < len(spans) and spans[i + 1][0] < end
-            at = at + len(self.left_bytes[token]) if inside else byte_at[end]
-            ends.append(at)
-        return ids, ends
-
-    def right_tokens(self, unit: str) -> tuple[list[int], list[int]]:
-        """The same of the model, which adds the unit's leading space itself.
-
-        Its spans count bytes. A token that stands for one byte of a character ends after that byte.
+        Units are given without their first space, which the model puts before its input itself.
+        Those that end in white space are tokenized alone, all others many at a time.
         """
-        ids, ends, at = [], [], 0
-        for piece in self.right.encode(unit[1:], return_type="proto").pieces:
-            ids.append(piece.id)
-            at = at + 1 if self.right.is_byte(piece.id) else piece.end + 1
-            ends.append(at)
-        return ids, ends
-
-    def align_unit(self, unit: str) -> Aligned | tuple:
-        """The alignment of a text that starts with a space; () if the tokens do not spell it."""
-        left, left_ends = self.left_tokens(unit)
-        right, right_ends = self.right_tokens(unit)
-        data = unit.encode()
-        if data != b"".join(map(self.left_bytes.__getitem__, left)):
-            return ()
-        if data != b"".join(map(self.right_bytes.__getitem__, right)):
-            return ()
-        links, groups = [], []
-        i = j = first_i = first_j = 0
-        while i < len(left) and j < len(right):
-            links.append(left[i] << 32 | right[j])
-            end_i, end_j = left_ends[i], right_ends[j]
-            i += end_i <= end_j
-            j += end_j <= end_i
-            if end_i == end_j:
-                groups.append(f"{','.join(map(str, left[first_i:i]))}|{','.join(map(str, right[first_j:j]))}")
-                first_i, first_j = i, j
-        return Aligned(len(left), len(right), len(groups), ";".join(groups), np.array(links, np.int64).tobytes())
+        found, together = [], []
+        for unit in units:
+            alone = not self.by_unit or not unit or unit[-1].isspace()
+            if together and (alone or len(together) == JOINED_UNITS):
+                found += self.tokenize_joined(together)
+                together = []
+            if alone:
+                found += self.tokenize_joined([unit])
+            else:
+                together.append(unit)
+        return found + self.tokenize_joined(together) if together else found
+
+    def tokenize_joined(self, units: list[str]) -> list[tuple[bytes, bytes] | None]:
+        rest = " ".join(units)
+        data, stops = f" {rest}".encode(), np.cumsum([1 + len(unit.encode()) for unit in units])
+        encoded = self.left.encode(f" {rest}", add_special_tokens=False)
+        left = self.left_side.tokens(data, stops, encoded.ids, encoded.offsets, 0)
+        mapped = self.right.encode(rest, return_type="offset_mapping")
+        right = self.right_side.tokens(data, stops, mapped["ids"], mapped["offsets"], 1)
+        if left is not None and right is not None:
+            return list(zip(left, right, strict=True))
+        return [self.tokenize_joined([unit])[0] for unit in units] if len(units) > 1 else [None]
 
     def units(self, text: str) -> list[str]:
-        """The text with a leading space, cut before spaces where both tokenizers part it."""
-        if not self.by_unit:
-            return [f" {text}"]
-        units = [f" {word}" for word in text.split(" ")]
-        if LOOSE_SPACE.search(f" {text}"):
-            words, units, joined = units, [], ""
-            for word in words:
-                joined += word
-                if not joined[-1].isspace():
-                    units.append(joined)
-                    joined = ""
-            if joined:
+        """Any text cut before spaces where both tokenizers part it, each unit without its first space."""
+        if not text or not self.by_unit:
+            return [text] if text else []
+        units, joined = [], None
+        for word in text.split(" "):
+            joined = word if joined is None else f"{joined} {word}"
+            if joined and not joined[-1].isspace():
                 units.append(joined)
-        if units[-1] == " " and len(units) > 1:  # the model adds no space to an empty text
-            units[-2:] = [units[-2] + " "]
-        return units
-
-    def align(self, text: str) -> list[Aligned]:
-        """The alignments of all units of a text; none if any unit is not spelled by its tokens."""
-        found = [self.known[unit] for unit in self.units(text)] if text else []
-        return found if all(found) else []
+                joined = None
+        if joined is None:
+            return units
+        # The model adds no space to an empty text, so a last space stays with the word before.
+        return [*units, joined] if joined or not units else [*units[:-1], f"{units[-1]} "]
+
+    def parts(self, texts: pa.StringArray) -> Parts:
+        odd = pc.match_substring_regex(texts, ODD_SPACE)
+        if self.by_unit and not pc.any(odd).as_py():
+            return Parts(pc.split_pattern(texts, " "))
+        return Parts(pa.array([self.units(text) for text in texts.to_pylist()], pa.list_(pa.string())))
+
+    def align(self, texts: pa.StringArray) -> dict[str, pa.Array]:
+        """The columns of ``align_tokens`` for texts that are not NULL."""
+        parts = self.parts(texts)
+        known = self.known.of(parts.distinct)
+        if None in known:
+            spelled = parts.sums(np.array([tokens is None for tokens in known], np.int64)) == 0
+            return self.align(pc.if_else(pa.array(spelled), texts, ""))
+        (left, left_stops), (right, right_stops) = (
+            parts.joined([tokens[side] for tokens in known], np.int64) for side in (0, 1)
+        )
+        left, left_cuts = left >> 32, np.cumsum(left & 0xFFFFFFFF)
+        right, right_cuts = right >> 32, np.cumsum(right & 0xFFFFFFFF)
+
+        # Between two neighbouring cuts lie the bytes that one token of each side shares: one link.
+        marks = np.zeros(1 + (left_cuts[-1] if len(left) else 0), np.uint8)
+        marks[left_cuts] = 1
+        marks[right_cuts] += 2
+        cuts = np.flatnonzero(marks)
+        cut = marks[cuts]
+        left_of, right_of = (np.cumsum(cut & side > 0) - (cut & side > 0) for side in (1, 2))
+        pairs = left[left_of] << 32 | right[right_of]
+        link_stops = np.searchsorted(cuts, np.append(0, left_cuts)[left_stops], "right")
+        group_stops = np.append(0, np.cumsum(cut == 3))[link_stops]
+        links = [packed_links(pairs[start:stop]) for start, stop in zip(link_stops, link_stops[1:])]
+
+        # Ids are written group by group, those of the left side first.
+        left_last, right_last = marks[left_cuts] == 3, marks[right_cuts] == 3
+        left_before, right_before = (np.append(0, np.flatnonzero(last) + 1) for last in (left_last, right_last))
+        ids = np.empty(len(left) + len(right), np.int64)
+        ids[np.arange(len(left)) + right_before[np.cumsum(left_last) - left_last]] = 2 * left + left_last
+        ids[np.arange(len(right)) + left_before[np.cumsum(right_last) - right_last + 1]] = (
+            2 * (right + len(self.left_side.spelled)) + right_last
+        )
+        written = pa.ListArray.from_arrays((left_stops + right_stops).astype(np.int32), self.written.take(pa.array(ids)))
+        return {
+            "n_left": pa.array(np.diff(left_stops)),
+            "n_right": pa.array(np.diff(right_stops)),
+            "n_groups": pa.array(np.diff(group_stops)),
+            "n_links": pa.array(np.diff(link_stops)),
+            "groups": pc.utf8_rtrim(pc.binary_join(written, ""), ";"),
+            "links": pa.array(links, pa.binary()),
+        }
 
 
 @lru_cache(maxsize=1)
@@ -143,6 +188,18 @@ def aligner(tokenizer_json: str, model_file: bytes) -> Aligner:
     return Aligner(tokenizer_json, model_file)
 
 
+def packed_links(pairs: np.ndarray) -> bytes:
+    """Id pairs in ascending order, as differences, compressed."""
+    return pa.compress(np.diff(np.sort(pairs), prepend=0).tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked_links(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The id pairs of each row of a batch with n_links and links."""
+    for size, links in zip(batch["n_links"].to_pylist(), batch["links"], strict=True):
+        data = pa.decompress(links.as_buffer(), decompressed_size=8 * size, codec="zstd") if size else b""
+        yield np.cumsum(np.frombuffer(data, np.int64))
+
+
 def align_tokens(
     docs: DataFrame,
     tokenizer_json: str,
@@ -157,8 +214,8 @@ def align_tokens(
     too. Tokens are linked where they share a byte, and bytes at which tokens of both end cut them
     into groups.
 
-    Returns one row per input row: ``id_col``, n_left and n_right (tokens), n_groups, groups (as
-    ``left ids|right ids``, ids parted by commas and groups by semicolons) and links (see
+    Returns one row per input row: ``id_col``, n_left and n_right (tokens), n_groups, n_links, groups
+    (as ``left ids|right ids``, ids parted by commas and groups by semicolons) and links (for
     ``weigh_links``). Texts that are NULL or empty, or that either tokenizer does not give back byte
     by byte, have no tokens: zeros, no groups and no links. Repeated rows are aligned each; an empty
     input gives no rows. Other columns of ``docs`` are not read.
@@ -169,32 +226,15 @@ def align_tokens(
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = aligner(*tokenizers.value)
-        for whole in batches:
-            for first in range(0, len(whole), BATCH_ROWS):
-                batch = whole.slice(first, BATCH_ROWS)
-                found = [known.align(text.as_py()) for text in batch["text"]]
-                links = [np.sort(np.frombuffer(b"".join(u.links for u in units), np.int64)) for units in found]
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "id": batch["id"],
-                        "n_left": pa.array([sum(u.left for u in units) for units in found], pa.int64()),
-                        "n_right": pa.array([sum(u.right for u in units) for units in found], pa.int64()),
-                        "n_groups": pa.array([sum(u.n_groups for u in units) for units in found], pa.int64()),
-                        "groups": pa.array([";".join(u.groups for u in units) for units in found], pa.string()),
-                        "links": pa.array([np.diff(pairs, prepend=0).tobytes() for pairs in links], pa.binary()),
-                    }
-                )
+        for batch in batches:
+            for _, part in slices(batch, "text"):
+                yield pa.RecordBatch.from_pydict({"id": part["id"], **known.align(part["text"])})
 
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    columns = f"id {id_type}, n_left long, n_right long, n_groups long, groups string, links binary"
+    columns = f"id {id_type}, n_left long, n_right long, n_groups long, n_links long, groups string, links binary"
     return texts.mapInArrow(align, columns).withColumnRenamed("id", id_col)
 
 
-def pairs_of(links: pa.Scalar) -> np.ndarray:
-    """The id pairs of a document in ascending order, one for each link."""
-    return np.cumsum(np.frombuffer(links.as_buffer(), np.int64))
-
-
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """(pair, documents, best): in how many rows each id pair is linked, and whether no other
     partner of its left id is linked in more.
@@ -210,8 +250,8 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
         for batch in batches:
-            for links in batch["links"]:
-                waiting.append(np.unique(pairs_of(links)))
+            for pairs in unpacked_links(batch):
+                waiting.append(np.unique(pairs))
                 size += len(waiting[-1])
                 if size >= COUNT_LINKS:
                     yield counted(waiting)
@@ -219,7 +259,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
         if waiting:
             yield counted(waiting)
 
-    parts = aligned.select("links").mapInArrow(count, "pair long, documents long")
+    parts = aligned.select("n_links", "links").mapInArrow(count, "pair long, documents long")
     counts = parts.groupBy("pair").agg(F.sum("documents").alias("documents")).checkpoint()
     left = F.shiftright("pair", 32)
     highest = counts.groupBy(left.alias("left")).agg(F.max("documents").alias("highest"))
@@ -229,12 +269,10 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
 
 
 def weigh_links(aligned: DataFrame) -> DataFrame:
-    """Replace ``links`` by what the whole corpus says about them: n_links, n_best and count_sum.
+    """Replace ``links`` by what the whole corpus says about them: n_best and count_sum.
 
-    ``aligned`` is what ``align_tokens`` returns, with any other columns; they are kept. A link is a
-    pair of ids, ``left << 32 | right``; a row holds its pairs in ascending order as differences,
-    packed as 64-bit integers, which compress well. The count of a pair is the number of rows in
-    which it is linked. n_best are the links whose count no other partner of the same left id
+    ``aligned`` is what ``align_tokens`` returns, with any other columns; they are kept. The count of
+    an id pair is the number of rows in which it is linked. n_best are the links whose count no other partner of the same left id
     exceeds, count_sum adds the counts of all links. Rows without links have zeros; an empty input
     gives no rows.
 
@@ -253,22 +291,20 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
 
     def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, links in zip(batch["link_row"].to_pylist(), batch["links"], strict=True):
-                pairs, times = np.unique(pairs_of(links), return_counts=True)
+            for row, found in zip(batch["link_row"].to_pylist(), unpacked_links(batch), strict=True):
+                pairs, times = np.unique(found, return_counts=True)
                 yield pa.RecordBatch.from_pydict({"link_row": np.full(len(pairs), row), "pair": pairs, "times": times})
 
-    linked = stored.select("link_row", "links").mapInArrow(explode, "link_row long, pair long, times long")
+    linked = stored.select("link_row", "n_links", "links").mapInArrow(explode, "link_row long, pair long, times long")
     sums = (
         linked.join(counts, "pair")
         .groupBy("link_row")
         .agg(
-            F.sum("times").alias("n_links"),
             F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
             F.sum(F.col("times") * F.col("documents")).alias("count_sum"),
         )
     )
-    found = ("n_links", "n_best", "count_sum")
-    return stored.join(sums, "link_row", "left").na.fill(0, found).drop("links", "link_row")
+    return stored.join(sums, "link_row", "left").na.fill(0, ("n_best", "count_sum")).drop("links", "link_row")
 
 
 def weighed_by_table(stored: DataFrame, counts: DataFrame) -> DataFrame:
@@ -278,16 +314,16 @@ def weighed_by_table(stored: DataFrame, counts: DataFrame) -> DataFrame:
         tuple(table[name].to_numpy() for name in ("pair", "documents", "best"))
     )
 
-    @F.arrow_udf("struct<n_links:long,n_best:long,count_sum:long>")
-    def weigh(batch: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<n_best:long,count_sum:long>")
+    def weigh(n_links: pa.Array, links: pa.Array) -> pa.Array:
         pairs, documents, best = known.value
-        sums = []
-        for links in batch:
-            places = np.searchsorted(pairs, pairs_of(links))
-            sums.append((len(places), int(best[places].sum()), int(documents[places].sum())))
-        columns = zip(*sums, strict=True) if sums else ((), (), ())
+        sums = [(0, 0)] * len(links)
+        for row, found in enumerate(unpacked_links(pa.RecordBatch.from_arrays([n_links, links], ["n_links", "links"]))):
+            places = np.searchsorted(pairs, found)
+            sums[row] = int(best[places].sum()), int(documents[places].sum())
+        n_best, count_sum = zip(*sums, strict=True) if sums else ((), ())
         return pa.StructArray.from_arrays(
-            [pa.array(column, pa.int64()) for column in columns], ["n_links", "n_best", "count_sum"]
+            [pa.array(n_best, pa.int64()), pa.array(count_sum, pa.int64())], ["n_best", "count_sum"]
         )
 
-    return stored.withColumn("sums", weigh("links")).select("*", "sums.*").drop("sums")
+    return stored.withColumn("sums", weigh("n_links", "links")).select("*", "sums.*").drop("sums")
