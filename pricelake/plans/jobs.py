@@ -15,10 +15,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.operators import analytics, approx, comovement, models, quality, reports, versions
+from pricelake.operators import analytics, approx, comovement, coverage, models, portfolios, quality, reports, versions
 from pricelake.plans import incremental, ingest, refresh
 from pricelake.plans.build import Build
-from pricelake.sources import csv_io, payloads
+from pricelake.sources import csv_io, fields, payloads
 from pricelake.sources.sinks import VersionedTable, publish_table, publish_view
 from pricelake.sources.tables import RawTables
 from pricelake.sources.workspace import fresh_dir
@@ -266,12 +266,14 @@ def daily_chart_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.daily_chart_values(explode_market_chart(spark, data_dir))
 
 
-def extract_coin_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payloads.extract_coin_metadata(*_payload_tables(spark, data_dir))
+def extract_coin_metadata(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Quarantine malformed metadata responses and append the others to the raw metadata table."""
+    return ingest.extract_coin_metadata(spark, data_dir, output_dir or fresh_dir(spark, "extract_metadata"))
 
 
-def extract_historical_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payloads.extract_historical_prices(*_payload_tables(spark, data_dir))
+def extract_historical_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Quarantine malformed price responses, append candles to the raw price table, count per run."""
+    return ingest.extract_historical_prices(spark, data_dir, output_dir or fresh_dir(spark, "extract_prices"))
 
 
 def extraction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,6 +284,11 @@ def chart_alignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.chart_alignment_report(*_payload_tables(spark, data_dir))
 
 
+def response_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of landed responses by type and time seen, to notice what the API adds, drops or retypes."""
+    return fields.response_field_drift(RawTables(spark, data_dir).api_payloads)
+
+
 def run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.run_completeness(RawTables(spark, data_dir).api_payloads)
 
@@ -383,6 +390,27 @@ def rolling_beta_90(spark: SparkSession, data_dir: str, reference: str = "quorve
     return comovement.rolling_beta(_build(spark, data_dir).int_daily_returns, reference, 90)
 
 
+def market_cap_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily level of the whole market, as a benchmark."""
+    return portfolios.market_cap_index(_build(spark, data_dir).stg_prices)
+
+
+def momentum_rotation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last month's best tenth of all coins, held for a month, against holding every coin."""
+    return portfolios.momentum_rotation_backtest(monthly_returns(spark, data_dir))
+
+
+def backfill_worklist(spark: SparkSession, data_dir: str, as_of_date: str = AS_OF[:10]) -> DataFrame:
+    """Date ranges that the next extraction should fetch for tracked coins."""
+    tracked = RawTables(spark, data_dir).tracked_coins
+    return coverage.backfill_worklist(tracked, _build(spark, data_dir).current_candles, as_of_date)
+
+
+def stablecoin_peg_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dollar-pegged coins by date: distance from 1 USD and length of the run outside the band."""
+    return coverage.peg_deviation(_build(spark, data_dir).stg_prices, RawTables(spark, data_dir).coin_pegs)
+
+
 def payload_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.payload_latency_report(RawTables(spark, data_dir).api_payloads)
 
@@ -438,6 +466,10 @@ def stream_invalid_candle_counts(spark: SparkSession, data_dir: str, table_dir:
     return streaming.stream_invalid_candle_counts(spark, data_dir, table_dir or fresh_dir(spark, "stream_invalid"))
 
 
+def stream_intraday_bars(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    return streaming.stream_intraday_bars(spark, data_dir, table_dir or fresh_dir(spark, "stream_bars"))
+
+
 def stream_daily_returns(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     return streaming.stream_daily_returns(spark, data_dir, table_dir or fresh_dir(spark, "stream_returns"))
 

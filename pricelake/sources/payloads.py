@@ -38,11 +38,16 @@ def distinct_payloads(payloads: DataFrame, kind: str | None = None) -> DataFrame
     return payloads.dropDuplicates(["payload_id"])
 
 
-def select_universe(payloads: DataFrame, tracked: DataFrame) -> DataFrame:
-    """Responses of the configured coins, each payload once (bodies kept)."""
+def of_tracked_coins(payloads: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Responses of the configured coins, copies included."""
     ids = tracked.select(norm_coin_id("coin_id").alias("tracked_id")).distinct()
     keyed = payloads.withColumn("tracked_id", norm_coin_id("coin_id"))
-    return distinct_payloads(keyed.join(ids, "tracked_id", "left_semi").drop("tracked_id"))
+    return keyed.join(ids, "tracked_id", "left_semi").drop("tracked_id")
+
+
+def select_universe(payloads: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Responses of the configured coins, each payload once (bodies kept)."""
+    return distinct_payloads(of_tracked_coins(payloads, tracked))
 
 
 # ---------------------------------------------------------------- validation
@@ -122,9 +127,12 @@ def with_reason(payloads: DataFrame) -> DataFrame:
 
 
 def payload_quarantine(payloads: DataFrame) -> DataFrame:
-    """Every malformed response, once, with the first reason it fails."""
-    checked = with_reason(distinct_payloads(payloads))
-    return checked.where(F.col("reason").isNotNull()).select("payload_id", "run_id", "coin_id", "kind", "reason")
+    """Every malformed response, once, with the first reason it fails.
+
+    Bodies are judged where they are read; only their reasons are shuffled to remove copies.
+    """
+    malformed = with_reason(payloads).where(F.col("reason").isNotNull())
+    return distinct_payloads(malformed.select("payload_id", "run_id", "coin_id", "kind", "reason"))
 
 
 def well_formed(payloads: DataFrame, kind: str | None = None) -> DataFrame:
@@ -216,16 +224,20 @@ def flatten_metadata(metadata: DataFrame) -> DataFrame:
 
 def extract_coin_metadata(payloads: DataFrame, tracked: DataFrame) -> DataFrame:
     """Raw coin_metadata rows from tracked, well-formed metadata responses."""
-    usable = usable_payloads(payloads, tracked)
-    return flatten_metadata(usable.where(F.col("kind") == "metadata"))
+    return flatten_metadata(usable_payloads(payloads, tracked, "metadata"))
 
 
 # ---------------------------------------------------------------- candles with volume
 
 
-def usable_payloads(payloads: DataFrame, tracked: DataFrame) -> DataFrame:
-    """Tracked, well-formed responses, each once, with their body."""
-    return well_formed(select_universe(payloads, tracked))
+def usable_payloads(payloads: DataFrame, tracked: DataFrame, *kinds: str) -> DataFrame:
+    """Tracked, well-formed responses of the given kinds, each once, with their body.
+
+    Other kinds, other coins and malformed responses are dropped before copies are removed, so
+    their bodies are never shuffled.
+    """
+    wanted = payloads.where(F.col("kind").isin(*kinds))
+    return distinct_payloads(well_formed(of_tracked_coins(wanted, tracked)))
 
 
 def chart_values_by_date(usable: DataFrame) -> DataFrame:
@@ -286,7 +298,7 @@ def aligned_candles(payloads: DataFrame, tracked: DataFrame) -> DataFrame:
     point of each metric on the candle's date. A (run, coin) partition holds
     only that run's few responses for the coin.
     """
-    usable = usable_payloads(payloads, tracked).where(F.col("kind").isin("ohlc", "market_chart"))
+    usable = usable_payloads(payloads, tracked, "ohlc", "market_chart")
     rows = usable.select(
         "payload_id", "run_id", "coin_id", "kind", "fetched_at",
         norm_coin_id("coin_id").alias("match_id"), F.explode_outer(_response_points()).alias("e"),
@@ -333,9 +345,10 @@ def extract_historical_prices(payloads: DataFrame, tracked: DataFrame) -> DataFr
 def extraction_counts(payloads: DataFrame, tracked: DataFrame) -> DataFrame:
     """Per run: candles parsed, saved, dropped for a NULL close, dropped as invalid.
 
-    Counted with array functions on each response, without exploding candles.
+    Counted with array functions where each response is read, without exploding candles; only the
+    counts are shuffled.
     """
-    usable = usable_payloads(payloads, tracked).where(F.col("kind") == "ohlc")
+    usable = well_formed(of_tracked_coins(payloads.where(F.col("kind") == "ohlc"), tracked))
     arr = F.from_json("body", OHLC_BODY)
 
     def close(c: Column) -> Column:
@@ -346,12 +359,13 @@ def extraction_counts(payloads: DataFrame, tracked: DataFrame) -> DataFrame:
         return close(c).isNotNull() & ~F.coalesce(ok, F.lit(False))
 
     per_payload = usable.select(
+        "payload_id",
         "run_id",
         F.size(arr).alias("n"),
         F.size(F.filter(arr, lambda c: close(c).isNull())).alias("null_close"),
         F.size(F.filter(arr, invalid)).alias("invalid"),
     )
-    counts = per_payload.groupBy("run_id").agg(
+    counts = distinct_payloads(per_payload).groupBy("run_id").agg(
         F.sum("n").alias("candles"),
         F.sum("null_close").alias("dropped_null_close"),
         F.sum("invalid").alias("dropped_invalid"),
@@ -378,7 +392,7 @@ def chart_alignment_report(payloads: DataFrame, tracked: DataFrame) -> DataFrame
 
 def run_completeness(payloads: DataFrame) -> DataFrame:
     """Per extraction run: coins, complete coins, responses, malformed ones and duration."""
-    checked = with_reason(distinct_payloads(payloads)).withColumn("cid", norm_coin_id("coin_id"))
+    checked = distinct_payloads(with_reason(payloads).drop("body")).withColumn("cid", norm_coin_id("coin_id"))
     per_coin = checked.groupBy("run_id", "cid").agg(
         F.count("*").alias("payloads"),
         F.count_if(F.col("reason").isNotNull()).alias("malformed"),

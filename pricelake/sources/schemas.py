@@ -60,11 +60,14 @@ TRACKED_COINS = StructType(
     ]
 )
 
+COIN_PEGS = StructType([StructField("coin_id", StringType()), StructField("peg_currency", StringType())])
+
 RAW_TABLES = {
     "historical_prices": HISTORICAL_PRICES,
     "coin_metadata": COIN_METADATA,
     "api_payloads": API_PAYLOADS,
     "tracked_coins": TRACKED_COINS,
+    "coin_pegs": COIN_PEGS,
 }
 
 # Body of a `metadata` response: only the fields the loader reads.

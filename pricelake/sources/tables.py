@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class RawTables:
-    """Lazy accessors for the four raw tables of one data folder."""
+    """Lazy accessors for the raw tables of one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -50,3 +50,7 @@ class RawTables:
     @property
     def tracked_coins(self) -> DataFrame:
         return self._read("tracked_coins")
+
+    @property
+    def coin_pegs(self) -> DataFrame:
+        return self._read("coin_pegs")

@@ -138,6 +138,61 @@ def stream_invalid_candle_counts(
     return log.latest(["coin_id", "load_date"])
 
 
+# ---------------------------------------------------------------- intraday bars
+
+
+def intraday_bars(prices: DataFrame, hours: int = 4) -> DataFrame:
+    """Price bars of each coin from the polls of its candle of the same day.
+
+    The state of a bar is the set of its polls, so repeated rows change nothing and a row corrects
+    its bar however late it comes. Rows of one moment are one poll, with their greatest price.
+    """
+    price = nan_to_null("close_usd")
+    polls = prices.where((F.col("date") == F.to_date("extracted_at")) & (price > 0))
+    bar = F.make_dt_interval(F.lit(0), F.hour("extracted_at") % hours)
+    day_hour = F.date_trunc("hour", "extracted_at").cast("timestamp_ntz")
+    seen = polls.groupBy(F.lower("coin_id").alias("coin_id"), (day_hour - bar).alias("bar_start")).agg(
+        F.array_sort(F.collect_set(F.struct(F.col("extracted_at").alias("at"), price.alias("price")))).alias("seen")
+    )
+
+    def is_last_of_its_moment(poll: F.Column, i: F.Column) -> F.Column:
+        return ~F.coalesce(F.get("seen", i + 1)["at"] == poll["at"], F.lit(False))
+
+    bars = seen.select("coin_id", "bar_start", F.filter("seen", is_last_of_its_moment)["price"].alias("path"))
+    return bars.select(
+        "coin_id",
+        "bar_start",
+        F.get("path", F.lit(0)).alias("open_usd"),
+        F.array_max("path").alias("high_usd"),
+        F.array_min("path").alias("low_usd"),
+        F.element_at("path", -1).alias("close_usd"),
+        F.size("path").cast("long").alias("polls"),
+    )
+
+
+def stream_intraday_bars(
+    spark: SparkSession, data_dir: str, table_dir: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Keep four-hour bars per coin as polls of the still open daily candle arrive."""
+    log = BatchLog(spark, f"{table_dir}/table")
+    updates = intraday_bars(stream_table(spark, data_dir, "historical_prices", files_per_trigger))
+    run_to_end(updates, _log_sink(log, ["coin_id", "bar_start"]), f"{table_dir}/checkpoint")
+    return log.latest(["coin_id", "bar_start"])
+
+
+INTRADAY_BARS = """
+SELECT coin_id, bar_start, arg_min(price, extracted_at) AS open_usd, max(price) AS high_usd, min(price) AS low_usd,
+       arg_max(price, extracted_at) AS close_usd, count(*) AS polls
+FROM (
+  SELECT lower(coin_id) AS coin_id, extracted_at, max(close_usd) AS price,
+         CAST(time_bucket(INTERVAL 4 HOUR, extracted_at, TIMESTAMP '2000-01-01') AS TIMESTAMP) AS bar_start
+  FROM historical_prices
+  WHERE date = CAST(extracted_at AS DATE) AND close_usd > 0 AND NOT isnan(close_usd)
+  GROUP BY ALL
+) GROUP BY coin_id, bar_start
+"""
+
+
 # ---------------------------------------------------------------- daily returns
 
 

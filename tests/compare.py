@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-RAW = ["historical_prices", "coin_metadata", "api_payloads", "tracked_coins"]
+RAW = ["historical_prices", "coin_metadata", "api_payloads", "tracked_coins", "coin_pegs"]
 
 
 class Result:

@@ -2,8 +2,9 @@
 
 import pytest
 
-from pricelake.operators import sql
+from pricelake.operators import coverage, portfolios, sql
 from pricelake.plans import jobs
+from pricelake.streaming.jobs import INTRADAY_BARS
 from tests.compare import assert_same, duckdb_result
 
 CASES = {
@@ -57,6 +58,13 @@ CASES = {
     "rolling_beta_90": (jobs.rolling_beta_90, sql.ROLLING_BETA_90, ["coin_id", "date"]),
     "return_dispersion_daily": (jobs.return_dispersion_daily, sql.RETURN_DISPERSION_DAILY, ["date"]),
     "drawdown_recovery_days": (jobs.drawdown_recovery_days, sql.DRAWDOWN_RECOVERY_DAYS, ["coin_id"]),
+    "market_cap_index": (jobs.market_cap_index, portfolios.MARKET_CAP_INDEX, ["date"]),
+    "momentum_rotation_backtest": (
+        jobs.momentum_rotation_backtest, portfolios.MOMENTUM_ROTATION_BACKTEST, ["month"]),
+    "backfill_worklist": (jobs.backfill_worklist, coverage.BACKFILL_WORKLIST, ["coin_id", "from_date"]),
+    "stablecoin_peg_deviation": (
+        jobs.stablecoin_peg_deviation, coverage.STABLECOIN_PEG_DEVIATION, ["coin_id", "date"]),
+    "stream_intraday_bars": (jobs.stream_intraday_bars, INTRADAY_BARS, ["coin_id", "bar_start"]),
     "liquidity_gaps": (jobs.liquidity_gaps, sql.LIQUIDITY_GAPS, ["coin_id"]),
 }
 
