@@ -23,16 +23,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MIN_COMMON_DAYS = 20
 
 
+def with_reference(returns: DataFrame, reference: str) -> DataFrame:
+    """Rows of all other coins on dates on which ``reference`` has a return, with that return as ``ref_r``.
+
+    One coin has a row per date at most, so its series is small enough for every executor, however
+    many coins there are, and no task has to hold all coins of a date.
+    """
+    is_reference = F.col("coin_id") == reference
+    series = returns.where(is_reference).select("date", F.col("daily_return_pct").alias("ref_r"))
+    return returns.where(~is_reference).join(F.broadcast(series), "date")
+
+
 def beta_to_reference(returns: DataFrame, reference: str, min_days: int = MIN_COMMON_DAYS) -> DataFrame:
     """Beta and correlation of each coin's returns against ``reference`` over common dates.
 
-    The reference's return on a date is attached with a window over that
-    date's rows (one row per coin), so the series is computed once and no
-    join is needed; a final aggregation per coin computes the moments.
+    A single aggregation per coin computes the moments.
     """
     kept = with_returns_only(returns).select("coin_id", "date", "daily_return_pct")
-    ref_r = F.max(F.when(F.col("coin_id") == reference, F.col("daily_return_pct"))).over(Window.partitionBy("date"))
-    paired = kept.withColumn("ref_r", ref_r).where((F.col("coin_id") != reference) & F.col("ref_r").isNotNull())
+    paired = with_reference(kept, reference)
     r, rr = F.col("daily_return_pct"), F.col("ref_r")
     stats = paired.groupBy("coin_id").agg(
         F.count("*").alias("common_days"),
@@ -146,13 +154,11 @@ def rolling_beta(
 ) -> DataFrame:
     """Beta of each coin to ``reference`` over its trailing ``rows`` common dates.
 
-    The reference's return is attached per date as in ``beta_to_reference``;
-    the moments are window aggregates over the coin's common-date rows, so
+    The moments are window aggregates over the coin's common-date rows, so
     regime changes show up as a moving beta.
     """
     kept = with_returns_only(returns).select("coin_id", "date", "daily_return_pct")
-    ref_r = F.max(F.when(F.col("coin_id") == reference, F.col("daily_return_pct"))).over(Window.partitionBy("date"))
-    paired = kept.withColumn("ref_r", ref_r).where((F.col("coin_id") != reference) & F.col("ref_r").isNotNull())
+    paired = with_reference(kept, reference)
     w = Window.partitionBy("coin_id").orderBy("date").rowsBetween(-(rows - 1), Window.currentRow)
     r, rr = F.col("daily_return_pct"), F.col("ref_r")
     stats = paired.select(
