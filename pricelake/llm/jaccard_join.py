@@ -24,6 +24,9 @@ BROADCAST_ROWS = 2_000_000
 CLASS_RATIO = 1.25
 #: Signatures that are brought together in one group.
 GROUP_SIGNATURES = 2_000_000
+#: Length of a sketch in 64-bit words. Unrelated sets differ in about half its bits, so it tells them
+#: from similar ones up to some 4,000 tokens at 80 per cent and 9,000 at 90.
+SKETCH_WORDS = 32
 #: Tokens that a node of the prefix tree holds.
 BLOCK = 16
 
@@ -88,8 +91,9 @@ class Partitioning:
 
 
 def parity_sketch(tokens: np.ndarray) -> np.ndarray:
-    """256 bits, each the parity of the tokens dealt to it: sets differ in no fewer tokens."""
-    bits = np.bincount((tokens & np.uint64(255)).astype(np.intp), minlength=256) & 1
+    """SKETCH_WORDS * 64 bits, each the parity of the tokens dealt to it: sets differ in no fewer tokens."""
+    size = 64 * SKETCH_WORDS
+    bits = np.bincount((tokens % np.uint64(size)).astype(np.intp), minlength=size) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
@@ -307,7 +311,7 @@ def near_duplicates(
         return pairs.join(left, "left").join(right, "right").where(may_link("a", "b", "s", "t")).select("left", "right")
 
     def may_link(a: str, b: str, s: str, t: str) -> F.Column:
-        bits = sum(F.bit_count(F.get(s, F.lit(i)).bitwiseXOR(F.get(t, F.lit(i)))) for i in range(4))
+        bits = sum(F.bit_count(F.get(s, F.lit(i)).bitwiseXOR(F.get(t, F.lit(i)))) for i in range(SKETCH_WORDS))
         sizes = 100 * F.least(a, b) >= percent * F.greatest(a, b)
         return sizes & ((100 + percent) * bits <= (100 - percent) * (F.col(a) + F.col(b)))
 
