@@ -76,7 +76,9 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, ready for training."""
     model = tokenizer_file("piece_bpe_32k.model")
-    return sentencepiece_fst.encode_texts(docs.select("doc_id", "text"), model).select("doc_id", "token_ids")
+    # The workers serve all stages, so the last one leaves them most of their memory.
+    texts = docs.select("doc_id", "text")
+    return sentencepiece_fst.encode_texts(texts, model, known_units=100_000).select("doc_id", "token_ids")
 
 
 #: Each stage takes the session, the documents that the one before kept, and the data folder.

@@ -148,22 +148,25 @@ class Transducer(dict):
 
 
 @lru_cache(maxsize=2)
-def transducer(model_file: bytes) -> Transducer:
-    return Transducer(model_file)
+def transducer(model_file: bytes, limit: int = 300_000) -> Transducer:
+    return Transducer(model_file, limit)
 
 
-def encode_texts(docs: DataFrame, model_file: bytes, text_col: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, model_file: bytes, text_col: str = "text", known_units: int = 300_000
+) -> DataFrame:
     """Add ``token_ids`` (array of int), the encoding of every whole text, to ``docs``.
 
     ``model_file`` is the content of a byte-pair ``.model`` file. NULL and empty texts have
-    no ids; equal texts have equal ids; an empty input gives no rows.
+    no ids; equal texts have equal ids; an empty input gives no rows. Each Python worker keeps the ids
+    of up to ``known_units`` words, about 0.5 MB a thousand, also after the job.
     """
     ship_package(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(model_file)
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = transducer(model.value)
+        encoder = transducer(model.value, known_units)
         for batch in batches:
             packed = [encoder.encode(text.as_py()) for text in batch]
             ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
