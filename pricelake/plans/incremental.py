@@ -4,7 +4,9 @@ Raw candle loads are applied in batches by the UTC date of ``extracted_at``,
 in ascending order. A batch touches the coins it loaded; for exactly those
 coins the mart rows are recomputed from every load applied so far, because a
 late or revised candle changes its own row and every later return and
-compounded value of its coin. Untouched coins keep their stored rows.
+compounded value of its coin. Untouched coins keep their stored rows. Names,
+tickers and ranks are joined when the mart is read, so a renamed coin shows its
+new name at once.
 
 Each batch's result is stored in its own folder of a ``BatchLog``: the
 touched coins' rows, plus one marker row per touched coin so that a coin
@@ -37,6 +39,9 @@ from pricelake.streaming.batch_log import BATCH, BatchLog
 
 LOAD_DATE = "load_date"
 EPOCH = dt.date(1970, 1, 1)
+#: Coin attributes change without new candles, so they are joined when the mart is read.
+ATTRIBUTES = ["name", "symbol", "market_cap_rank"]
+SERIES_COLUMNS = [name for name in marts.DAILY_RETURNS_COLUMNS if name not in ATTRIBUTES]
 #: About how many coins' histories of one batch a single task writes.
 COINS_PER_TASK = 1_000
 
@@ -126,8 +131,7 @@ class IncrementalDailyReturns:
                 F.product(series.growth_factor()).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
             ),
         )
-        rows = compounded.join(self.coins.select("coin_id", "name", "symbol", "market_cap_rank"), "coin_id", "left")
-        rows = rows.select("applied", *marts.DAILY_RETURNS_COLUMNS)
+        rows = compounded.select("applied", *SERIES_COLUMNS)
         markers = touched.select(
             "applied",
             *[
@@ -181,7 +185,8 @@ class IncrementalDailyReturns:
             raise RuntimeError("no batch has been applied yet")
         rows = self.log.read(upto=batch_id(as_of))
         current = self._newest_per_coin(rows).where(F.col("date").isNotNull())
-        return current.select(*marts.DAILY_RETURNS_COLUMNS)
+        attributes = self.coins.select("coin_id", *ATTRIBUTES)
+        return current.join(attributes, "coin_id", "left").select(*marts.DAILY_RETURNS_COLUMNS)
 
 
 def incremental_refresh(

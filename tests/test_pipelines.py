@@ -184,3 +184,18 @@ def test_rows_of_one_batch_are_written_by_several_tasks(spark, sf0001, tmp_path,
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
         refresher.close()
     assert max(len(list(folder.glob("*.parquet"))) for folder in tmp_path.glob("mart/rows/*=*")) > 1
+
+
+def test_a_renamed_coin_needs_no_new_candles(spark, sf0001):
+    table = tempfile.mkdtemp(prefix="incremental-")
+    raw = RawTables(spark, sf0001)
+    incremental.incremental_refresh(spark, raw.historical_prices, raw.coin_metadata, table)
+    renamed = raw.coin_metadata.where("lower(coin_id) = 'quorvex'").limit(1).selectExpr(
+        "coin_id", "symbol", "'New Name' AS name", "market_cap_rank", "description", "genesis_date", "hashing_algorithm",
+        "homepage", "timestamp_ntz'2030-01-01 00:00:00' AS extracted_at",
+    )
+    metadata = raw.coin_metadata.union(renamed)
+    found = incremental.incremental_refresh(spark, raw.historical_prices, metadata, table)
+    expected = Build(raw.historical_prices, metadata).mart_daily_returns
+    assert _bag(found) == _bag(expected.select(*found.columns))
+    assert found.where("name = 'New Name'").count() > 0
