@@ -92,7 +92,8 @@ class LanguageModel:
         language. Equal costs go to the language that comes first by name.
         """
         words = WORD.findall(text.lower())
-        if not words or not self.languages:
+        # Signs such as ½ match like letters.
+        if not self.languages or not any(letter.isalpha() for word in words for letter in word):
             return UNDETERMINED, 0.0
         packed = sum(map(self.phrases.__getitem__, words))
         counts = [packed >> FIELD * n & (1 << FIELD) - 1 for n in range(len(self.languages))]
