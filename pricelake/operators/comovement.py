@@ -47,12 +47,13 @@ def beta_to_reference(returns: DataFrame, reference: str, min_days: int = MIN_CO
         F.covar_samp(r, rr).alias("cov"),
         F.var_samp(rr).alias("ref_var"),
         F.var_samp(r).alias("own_var"),
-        F.corr(r, rr).alias("corr"),
     )
     enough = F.col("common_days") >= min_days
     ref_moves = F.col("ref_var") > 0
     beta = F.when(enough & ref_moves, round_half_up(F.col("cov") / F.col("ref_var"), 4))
-    corr = F.when(enough & ref_moves & (F.col("own_var") > 0), round_half_up(F.col("corr"), 4))
+    # Spark's corr fails on a series that never moves, so the moments are divided only where both move.
+    quotient = F.col("cov") / F.sqrt("own_var") / F.sqrt("ref_var")
+    corr = F.when(enough & ref_moves & (F.col("own_var") > 0), round_half_up(quotient, 4))
     return stats.select("coin_id", "common_days", beta.alias("beta"), corr.alias("correlation"))
 
 

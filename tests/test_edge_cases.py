@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from pricelake.operators import analytics, marts, quality, series, staging, versions
+from pricelake.operators import analytics, comovement, marts, quality, series, staging, versions
 from pricelake.sources import payloads
 from pricelake.sources.schemas import API_PAYLOADS, COIN_METADATA, HISTORICAL_PRICES
 
@@ -261,3 +261,13 @@ def test_metadata_history_reopens_a_changed_back_value(spark):
     hist = versions.coin_metadata_history(metadata(spark, [load(0, "A"), load(1, "A"), load(2, "B"), load(3, "A")]))
     got = [(r["name"], r["valid_from"].hour, r["is_current"]) for r in hist.orderBy("valid_from").collect()]
     assert got == [("A", 0, False), ("B", 2, False), ("A", 3, True)]
+
+
+def test_a_coin_that_never_moves_has_a_beta_and_no_correlation(spark):
+    days = [(D("2026-01-01") + dt.timedelta(days=i)).isoformat() for i in range(25)]
+    rows = [candle("ref", day, 100.0 + i % 3) for i, day in enumerate(days)]
+    rows += [candle("flat", day, 1.0) for day in days] + [candle("same", day, 10.0 + i % 3 / 10) for i, day in enumerate(days)]
+    got = {r["coin_id"]: r[1:] for r in comovement.beta_to_reference(returns_of(spark, rows), "ref").collect()}
+    assert got == {"flat": (24, 0.0, None), "same": (24, 1.0, 1.0)}
+    others = comovement.beta_to_reference(returns_of(spark, rows), "flat").collect()
+    assert {tuple(r) for r in others} == {("ref", 24, None, None), ("same", 24, None, None)}
