@@ -1,39 +1,36 @@
 """Incremental refresh of the daily-returns mart, batch by batch.
 
 Raw candle loads are applied in batches by the UTC date of ``extracted_at``,
-in ascending order. A batch touches the coins it loaded; for exactly those
-coins the mart rows are recomputed from every load applied so far, because a
-late or revised candle changes its own row and every later return and
-compounded value of its coin. Untouched coins keep their stored rows. Names,
-tickers and ranks are joined when the mart is read, so a renamed coin shows its
-new name at once.
-
-Each batch's result is stored in its own folder of a ``BatchLog``: the
-touched coins' rows, plus one marker row per touched coin so that a coin
-whose candles all became invalid is recorded as empty. The mart after batch
-``b`` is, per coin, the rows of the newest stored batch ``<= b`` that touched
-it. After the folders are written the last applied batch is recorded; a
-restart resumes after it, and a batch that was written but not recorded is
-recomputed identically and overwrites its folder.
-
-Several consecutive batches are computed in one Spark job. Because a load's
-date is the date of its load time, the version of a candle as of batch ``b``
-is the latest version loaded on or before ``b``: the job starts from the
-current candles before the group and expands each of the group's versions
-to the batches at or after its load date. Work per job is proportional to
-the touched coins' histories times the batches in the group, so the group
-size bounds it.
+in ascending order. A late or revised candle changes its own row and every later
+return and compounded value of its coin, so each batch recomputes the coins it
+loaded from the earliest changed date on. All other rows keep their stored
+values. Names, tickers and ranks are joined when the mart is read, so a renamed
+coin shows its new name at once.
+
+Each batch stores the rows that it changed in its own folder of a ``BatchLog``.
+Where only the compounded value of a row changed, only that value is stored; a
+candle that became invalid leaves a row without a close. The mart after batch
+``b`` is, per coin and date, the newest stored values of the batches ``<= b``.
+After the folders are written the last applied batch is recorded; a restart
+resumes after it, and a batch that was written but not recorded is recomputed
+identically and overwrites its folder.
+
+Several consecutive batches are computed in one Spark job, which replays each
+coin's candle versions in load order. What it writes is proportional to the
+changed rows, not to the coins' histories.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.operators import marts, series, staging, versions
+from pricelake.functions.columns import intraday_range_pct
+from pricelake.operators import marts, replay, series, staging, versions
 from pricelake.sources.sinks import read_text, write_text
 from pricelake.streaming.batch_log import BATCH, BatchLog
 
@@ -42,7 +39,9 @@ EPOCH = dt.date(1970, 1, 1)
 #: Coin attributes change without new candles, so they are joined when the mart is read.
 ATTRIBUTES = ["name", "symbol", "market_cap_rank"]
 SERIES_COLUMNS = [name for name in marts.DAILY_RETURNS_COLUMNS if name not in ATTRIBUTES]
-#: About how many coins' histories of one batch a single task writes.
+#: What a row has besides its key and its compounded return.
+DETAILS = [name for name in SERIES_COLUMNS if name not in ("coin_id", "date", "cumulative_return_pct")]
+#: About how many coins' changes of one batch a single task writes.
 COINS_PER_TASK = 1_000
 
 
@@ -50,9 +49,9 @@ def batch_id(day: dt.date) -> int:
     return (day - EPOCH).days
 
 
-def load_dates(prices: DataFrame) -> list[dt.date]:
+def load_dates(loads: DataFrame) -> list[dt.date]:
     """The batches: distinct UTC load dates, ascending (one per day with loads)."""
-    rows = prices.select(F.to_date("extracted_at").alias(LOAD_DATE)).distinct().orderBy(LOAD_DATE).collect()
+    rows = loads.select(LOAD_DATE).distinct().orderBy(LOAD_DATE).collect()
     return [r[LOAD_DATE] for r in rows]
 
 
@@ -62,10 +61,9 @@ class IncrementalDailyReturns:
     The loads are first reduced to one version per (coin, date, load date)
     with a partial aggregate, which collapses a coin polled all day before any
     shuffle and keys the rest by date as well as coin, so no single coin lands
-    in one task. The latest version as of a batch is the greatest of these
-    per-load-date versions up to it. The reduced versions and the coin
-    attributes are materialised once for the run; call ``close`` to release
-    them.
+    in one task before that. The reduced versions, at most one per date and
+    batch, are then brought together by coin. They and the coin attributes are
+    materialised once for the run; call ``close`` to release them.
     """
 
     def __init__(
@@ -84,8 +82,8 @@ class IncrementalDailyReturns:
             .agg(F.max(F.struct("extracted_at", *versions.CANDLE_TIE_ORDER)).alias("v"))
         )
         self.prices = per_load.select(
-            "coin_id", "date", *[F.col(f"v.{c}").alias(c) for c in versions.PRICE_COLUMNS], "v.extracted_at", LOAD_DATE
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+            "coin_id", "date", *[F.col(f"v.{c}").alias(c) for c in versions.PRICE_COLUMNS], LOAD_DATE
+        ).repartition("coin_id").persist(StorageLevel.MEMORY_AND_DISK)
         self.coins = staging.stg_coins(versions.latest_coin_metadata(metadata)).persist(
             StorageLevel.MEMORY_AND_DISK
         )
@@ -102,46 +100,18 @@ class IncrementalDailyReturns:
         return dt.date.fromisoformat(text.strip()) if text else None
 
     def _group_rows(self, first: dt.date, last: dt.date) -> DataFrame:
-        """Mart rows of every coin touched by each batch in [first, last], per batch."""
-        lo, hi = F.lit(first).cast("date"), F.lit(last).cast("date")
-        in_group = self.prices.where((F.col(LOAD_DATE) >= lo) & (F.col(LOAD_DATE) <= hi))
-        touched = in_group.select("coin_id", F.col(LOAD_DATE).alias("applied")).distinct()
-        # Current candles before the group, for the touched coins only.
-        before = versions.pick_current_candles(
-            self.prices.where(F.col(LOAD_DATE) < lo).join(touched.select("coin_id").distinct(), "coin_id", "left_semi")
-            .drop(LOAD_DATE)
-        )
-        base = before.join(touched, "coin_id")
-        # Each version loaded in the group counts for its batch and every later one.
-        group_versions = in_group.join(touched, "coin_id").where(F.col(LOAD_DATE) <= F.col("applied")).drop(LOAD_DATE)
-        candidates = base.unionByName(group_versions)
-        latest = candidates.groupBy("applied", "coin_id", "date").agg(
-            F.max(F.struct("extracted_at", *versions.CANDLE_TIE_ORDER)).alias("v")
-        ).select(
-            "applied", "coin_id", "date",
-            *[F.col(f"v.{c}").alias(c) for c in versions.PRICE_COLUMNS], "v.extracted_at",
-        )
-        # One series per (batch, coin): the series key includes the batch.
-        staged = staging.stg_prices(latest, keep=["applied"])
-        w = Window.partitionBy("applied", "coin_id").orderBy("date")
-        returns = series.int_daily_returns_over(staged, w, keep=["applied"])
-        compounded = returns.withColumn(
-            "cumulative_return_pct",
-            series.compounded_pct(
-                F.product(series.growth_factor()).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-            ),
-        )
-        rows = compounded.select("applied", *SERIES_COLUMNS)
-        markers = touched.select(
-            "applied",
-            *[
-                (F.col("coin_id") if f.name == "coin_id" else F.lit(None).cast(f.dataType)).alias(f.name)
-                for f in rows.schema.fields
-                if f.name != "applied"
-            ],
-        )
-        out = rows.unionByName(markers)
-        return out.withColumn(BATCH, F.unix_date("applied").cast("long")).drop("applied")
+        """The rows that each batch in [first, last] changes."""
+        start = batch_id(first)
+
+        def changed(loads: pa.Table) -> pa.Table:
+            return replay.changed_rows(loads, start)
+
+        applied = self.prices.where(F.col(LOAD_DATE) <= F.lit(last)).withColumn("is_valid", staging.valid_candle())
+        rows = applied.groupBy("coin_id").applyInArrow(changed, replay.CHANGES)
+        returns = series.with_changes(
+            rows.withColumn("intraday_range_pct", intraday_range_pct()), keep=["applied", "is_whole", "growth"]
+        ).withColumn("cumulative_return_pct", series.compounded_pct(F.col("growth")))
+        return returns.select(F.unix_date("applied").cast("long").alias(BATCH), "is_whole", *SERIES_COLUMNS)
 
     def apply_group(self, days: list[dt.date]) -> None:
         rows = self._group_rows(days[0], days[-1])
@@ -169,24 +139,32 @@ class IncrementalDailyReturns:
             self.compact(groups[-1][-1])
         return sum(len(g) for g in groups)
 
-    def _newest_per_coin(self, rows: DataFrame) -> DataFrame:
-        newest = rows.groupBy("coin_id").agg(F.max(BATCH).alias(BATCH))
-        return rows.join(newest, ["coin_id", BATCH], "left_semi")
+    def _newest(self, upto: int) -> DataFrame:
+        """The stored rows after batch ``upto``, with the batch that changed each last."""
+        resolved = self.log.snapshot_at(upto)
+        if resolved is not None:
+            return resolved
+        whole = F.when(F.col("is_whole"), F.struct(BATCH, *DETAILS))
+        newest = self.log.read(upto=upto).groupBy("coin_id", "date").agg(
+            F.max(F.struct(BATCH, "cumulative_return_pct")).alias("compounded"), F.max(whole).alias("details")
+        )
+        return newest.select(
+            f"compounded.{BATCH}", F.lit(True).alias("is_whole"), "coin_id", "date",
+            *[f"details.{name}" for name in DETAILS], "compounded.cumulative_return_pct",
+        ).where("close_usd IS NOT NULL")
 
     def compact(self, through: dt.date) -> None:
-        """Snapshot each coin's newest stored rows (and markers) so later reads skip older folders."""
+        """Snapshot the mart after a batch, so that later reads skip older folders."""
         upto = batch_id(through)
-        self.log.write_snapshot(self._newest_per_coin(self.log.read(upto=upto)), "rows", upto)
+        self.log.write_snapshot(self._newest(upto), "rows", upto)
 
     def mart(self, as_of: dt.date | None = None) -> DataFrame:
         """The stored mart after batch ``as_of`` (default: the last applied batch)."""
         as_of = as_of or self.applied_through()
         if as_of is None:
             raise RuntimeError("no batch has been applied yet")
-        rows = self.log.read(upto=batch_id(as_of))
-        current = self._newest_per_coin(rows).where(F.col("date").isNotNull())
         attributes = self.coins.select("coin_id", *ATTRIBUTES)
-        return current.join(attributes, "coin_id", "left").select(*marts.DAILY_RETURNS_COLUMNS)
+        return self._newest(batch_id(as_of)).join(attributes, "coin_id", "left").select(*marts.DAILY_RETURNS_COLUMNS)
 
 
 def incremental_refresh(

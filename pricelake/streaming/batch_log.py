@@ -70,6 +70,11 @@ class BatchLog:
             rows = rows.unionByName(batches.where(F.col(BATCH) > covered))
         return rows
 
+    def snapshot_at(self, batch_id: int, part: str = "rows") -> DataFrame | None:
+        """The snapshot that covers exactly the batches up to ``batch_id``, if it is the newest one."""
+        snap = self._snapshot(part)
+        return self.spark.read.parquet(snap[1]) if snap and snap[0] == batch_id else None
+
     def latest(self, key: list[str], part: str = "rows") -> DataFrame | None:
         """Per key, the row written by the newest batch."""
         rows = self.read(part)

@@ -13,7 +13,7 @@ from pricelake.plans import incremental, jobs
 from pricelake.plans.build import Build
 from pricelake.plans.incremental import IncrementalDailyReturns
 from pricelake.sources import csv_io
-from pricelake.sources.schemas import COIN_METADATA
+from pricelake.sources.schemas import COIN_METADATA, HISTORICAL_PRICES
 from pricelake.sources.tables import RawTables
 
 
@@ -199,3 +199,42 @@ def test_a_renamed_coin_needs_no_new_candles(spark, sf0001):
     expected = Build(raw.historical_prices, metadata).mart_daily_returns
     assert _bag(found) == _bag(expected.select(*found.columns))
     assert found.where("name = 'New Name'").count() > 0
+
+
+def test_each_batch_stores_what_it_changed(spark, tmp_path):
+    """Made-up loads: a candle a day, with late, revised, dropped, revived and repeated ones between."""
+    start, rows = dt.date(2026, 1, 1), []
+
+    def load(after: int, day: int, close: float | None, volume: float | None = 5.0) -> None:
+        at = dt.datetime(2026, 1, 1, 1) + dt.timedelta(days=after)
+        rows.append(("coin", start + dt.timedelta(days=day), close, 200.0, 1.0, close, volume, None, at))
+
+    for day in range(40):
+        if day != 20:
+            load(day, day, 100.0 + day * 7 % 11)
+    load(25, 20, 55.5)  # late
+    load(30, 10, 77.7, None)  # revised
+    load(32, 0, -1.0)  # the first one is dropped
+    load(33, 12, None)
+    load(35, 12, 99.9)  # revived
+    load(36, 30, 100.0 + 30 * 7 % 11)  # repeated
+    prices = spark.createDataFrame(rows, HISTORICAL_PRICES)
+    metadata = spark.createDataFrame([], COIN_METADATA)
+    refresher = IncrementalDailyReturns(spark, prices, metadata, str(tmp_path), batches_per_job=15)
+    try:
+        refresher.run(max_jobs=2)
+        for day in (14, 25, 29):
+            check_mart(refresher, prices, metadata, start + dt.timedelta(days=day))
+        refresher.run()
+        check_mart(refresher, prices, metadata, start + dt.timedelta(days=39))
+        stored = {row[0]: row[1] for row in refresher.log.read(upto=incremental.batch_id(start) + 38).groupBy("batch_id").count().collect()}
+    finally:
+        refresher.close()
+    found = [stored.get(incremental.batch_id(start) + day, 0) for day in range(39)]
+    # A day's own candle is one row; others change the rows from their date on.
+    assert found == [{20: 0, 25: 6, 30: 21, 32: 33, 33: 22, 35: 24}.get(day, 1) for day in range(39)]
+
+
+def check_mart(refresher, prices, metadata, day):
+    expected = Build(prices.where(F.to_date("extracted_at") <= F.lit(day)), metadata).mart_daily_returns
+    assert _bag(refresher.mart(day)) == _bag(expected), day
