@@ -1,8 +1,11 @@
 """The corpus pipeline on a table with odd rows and columns whose names clash with its own."""
 
 import corpus_pipeline
+import numpy as np
 from pyspark.sql import functions as F
 
+from pricelake.llm import quality
+
 
 def test_stages_keep_columns_and_only_drop_rows(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").dropDuplicates(["doc_id"])
@@ -31,3 +34,14 @@ def test_repeated_and_missing_ids(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path)).checkpoint()
     found = sorted((r["text"][0], r["doc_id"]) for r in docs.collect())
     assert found == [("a", 1), ("b", 1), ("c", None), ("d", 2), ("e", 3)]
+
+
+def test_quality_is_scored_a_few_texts_at_a_time(spark):
+    class Counting:
+        def probability(self, texts):
+            found = [float(text) for text in texts]
+            return np.array(found) + len(found) / 1000
+
+    docs = spark.range(1000, numPartitions=1).select(F.col("id").cast("string").alias("text"))
+    for row in quality.quality_scores(docs, Counting()).collect():
+        assert row["quality_score"] == int(row["text"]) + 0.25
